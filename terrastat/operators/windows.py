@@ -25,15 +25,16 @@ def rolling_means(df: DataFrame, keys: Sequence[str], order: str, value: str,
     ``value``.
     """
     base = Window.partitionBy(*keys).orderBy(order)
-    cols = []
+    means = []
     for grain, n in horizons.items():
         frame = base.rowsBetween(1 - n, 0)
-        cols.append(F.struct(
-            F.lit(grain).alias("grain"),
-            F.when(F.count(F.col(value)).over(frame) == n, F.avg(F.col(value)).over(frame))
-            .alias("value")))
-    wide = df.select(*keys, F.col(order).alias(date_col), F.explode(F.array(*cols)).alias("_g"))
-    return (wide.select(*keys, "_g.grain", date_col, "_g.value")
+        means.append(F.when(F.count(F.col(value)).over(frame) == n,
+                            F.avg(F.col(value)).over(frame)).alias(f"_m_{grain}"))
+    wide = df.select(*keys, F.col(order).alias(date_col), *means)
+    pairs = F.array(*[F.struct(F.lit(g).alias("grain"), F.col(f"_m_{g}").alias("value"))
+                      for g in horizons])
+    long = wide.select(*keys, date_col, F.explode(pairs).alias("_g"))
+    return (long.select(*keys, "_g.grain", date_col, "_g.value")
             .where(F.col("value").isNotNull()))
 
 

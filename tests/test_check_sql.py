@@ -10,6 +10,13 @@ from tests.compare import assert_same, duckdb_result
 JOBS = {
     "solar_potential_timeseries": "terrastat.plans.solar:run_solar_potential_timeseries",
     "monthly_net_deltas": "terrastat.plans.solar:run_monthly_net_deltas",
+    "readings_first_delivery": "terrastat.plans.energy:run_readings_first_delivery",
+    "reading_revisions": "terrastat.plans.energy:run_reading_revisions",
+    "reading_series_extent": "terrastat.plans.energy:run_reading_series_extent",
+    "daily_energy": "terrastat.plans.energy:run_daily_energy",
+    "wind_production": "terrastat.plans.energy:run_wind_production",
+    "rolling_means_daily": "terrastat.plans.energy:run_rolling_means_daily",
+    "monthly_energy_trailing": "terrastat.plans.energy:run_monthly_energy_trailing",
 }
 
 
