@@ -37,16 +37,22 @@ def desc_time(c, nulls_last: bool = True) -> list[Column]:
 
 
 def dedup_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                  keep: str = "first", columns: Sequence[str] | None = None) -> DataFrame:
+                  keep: str = "first", columns: Sequence[str] | None = None,
+                  tie_break: bool = False) -> DataFrame:
     """Keep one row per ``keys``: the first (or last) by ``order``.
 
     ``order`` is a list of sort-key columns compared left to right, as built by
-    :func:`asc` and :func:`desc`. ``columns`` defaults to all columns.
+    :func:`asc` and :func:`desc`. ``columns`` defaults to all columns. With
+    ``tie_break`` the kept columns themselves break remaining ties, so rows
+    that tie on ``order`` but differ elsewhere still give one fixed answer.
     """
     columns = list(columns or df.columns)
     payload = [c for c in columns if c not in keys]
-    sort_key = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
     row = F.struct(*[F.col(c) for c in payload])
+    parts = [o.alias(f"_o{i}") for i, o in enumerate(order)]
+    if tie_break:
+        parts.append(row.alias("_row"))
+    sort_key = F.struct(*parts)
     pick = F.min_by(row, sort_key) if keep == "first" else F.max_by(row, sort_key)
     out = df.groupBy(*keys).agg(pick.alias("_row"))
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])

@@ -17,6 +17,13 @@ JOBS = {
     "wind_production": "terrastat.plans.energy:run_wind_production",
     "rolling_means_daily": "terrastat.plans.energy:run_rolling_means_daily",
     "monthly_energy_trailing": "terrastat.plans.energy:run_monthly_energy_trailing",
+    "storage_capacity_attach": "terrastat.plans.storage:run_storage_capacity_attach",
+    "storage_plausibility": "terrastat.plans.storage:run_storage_plausibility",
+    "storage_size_class": "terrastat.plans.storage:run_storage_size_class",
+    "storage_registry_sync": "terrastat.plans.storage:run_storage_registry_sync",
+    "storage_coverage_profile": "terrastat.plans.storage:run_storage_coverage_profile",
+    "registry_duplicate_units": "terrastat.plans.registry:run_registry_duplicate_units",
+    "unit_additions_by_state_month": "terrastat.plans.registry:run_unit_additions_by_state_month",
 }
 
 
