@@ -40,27 +40,41 @@ def utm_to_wgs84(easting, northing, central_meridian: float = UTM32_CENTRAL_MERI
     """Struct ``(lon, lat)`` in degrees from UTM metres (northern hemisphere).
 
     Uses the Krueger series (Karney 2011) to fourth order, accurate to well
-    under a millimetre inside the zone.
+    under a millimetre inside the zone. Each stage of the series runs in a
+    lambda over the previous stage's struct, so every intermediate value is a
+    variable rather than a copy of its expression: the expression stays small
+    wherever the optimizer moves it (a filter on the result, for instance).
+    Null input gives null output.
     """
     e = F.col(easting) if isinstance(easting, str) else easting
     nn = F.col(northing) if isinstance(northing, str) else northing
     f = 1 / GRS80_INV_F
     n = f / (2 - f)
     rect, beta, delta = _series(n)
-    xi = nn / (UTM_SCALE * rect)
-    eta = (e - UTM_FALSE_EASTING) / (UTM_SCALE * rect)
-    xi_p = xi
-    eta_p = eta
-    for j, b in enumerate(beta, start=1):
-        xi_p = xi_p - b * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
-        eta_p = eta_p - b * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
-    chi = F.asin(F.sin(xi_p) / F.cosh(eta_p))
-    phi = chi
-    for j, d in enumerate(delta, start=1):
-        phi = phi + d * F.sin(2 * j * chi)
-    lam = F.atan2(F.sinh(eta_p), F.cos(xi_p))
-    return F.struct((F.lit(central_meridian) + lam * (180.0 / math.pi)).alias("lon"),
-                    (phi * (180.0 / math.pi)).alias("lat"))
+
+    def unwind(p):
+        xi, eta = p["xi"], p["eta"]
+        xi_p, eta_p = xi, eta
+        for j, b in enumerate(beta, start=1):
+            xi_p = xi_p - b * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
+            eta_p = eta_p - b * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
+        return F.struct(xi_p.alias("xi"), eta_p.alias("eta"))
+
+    def conformal(p):
+        return F.struct(F.asin(F.sin(p["xi"]) / F.cosh(p["eta"])).alias("chi"),
+                        F.atan2(F.sinh(p["eta"]), F.cos(p["xi"])).alias("lam"))
+
+    def geodetic(p):
+        phi = p["chi"]
+        for j, d in enumerate(delta, start=1):
+            phi = phi + d * F.sin(2 * j * p["chi"])
+        return F.struct((F.lit(central_meridian) + p["lam"] * (180.0 / math.pi)).alias("lon"),
+                        (phi * (180.0 / math.pi)).alias("lat"))
+
+    start = F.array(F.struct((nn / (UTM_SCALE * rect)).alias("xi"),
+                             ((e - UTM_FALSE_EASTING) / (UTM_SCALE * rect)).alias("eta")))
+    point = F.transform(F.transform(F.transform(start, unwind), conformal), geodetic)[0]
+    return F.when(e.isNotNull() & nn.isNotNull(), point)
 
 
 def _edges(ring: Column):

@@ -24,6 +24,9 @@ JOBS = {
     "storage_coverage_profile": "terrastat.plans.storage:run_storage_coverage_profile",
     "registry_duplicate_units": "terrastat.plans.registry:run_registry_duplicate_units",
     "unit_additions_by_state_month": "terrastat.plans.registry:run_unit_additions_by_state_month",
+    "wind_registry_import": "terrastat.plans.wind:run_wind_registry_import",
+    "wind_reject_audit": "terrastat.plans.wind:run_wind_reject_audit",
+    "wind_capacity_by_state": "terrastat.plans.wind:run_wind_capacity_by_state",
 }
 
 
