@@ -27,6 +27,10 @@ JOBS = {
     "wind_registry_import": "terrastat.plans.wind:run_wind_registry_import",
     "wind_reject_audit": "terrastat.plans.wind:run_wind_reject_audit",
     "wind_capacity_by_state": "terrastat.plans.wind:run_wind_capacity_by_state",
+    "weather_daily_de": "terrastat.plans.weather:run_weather_daily_de",
+    "weather_daily_at": "terrastat.plans.weather:run_weather_daily_at",
+    "weather_delivery_changes": "terrastat.plans.weather:run_weather_delivery_changes",
+    "weather_series_extent": "terrastat.plans.weather:run_weather_series_extent",
 }
 
 
