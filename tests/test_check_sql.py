@@ -31,6 +31,10 @@ JOBS = {
     "weather_daily_at": "terrastat.plans.weather:run_weather_daily_at",
     "weather_delivery_changes": "terrastat.plans.weather:run_weather_delivery_changes",
     "weather_series_extent": "terrastat.plans.weather:run_weather_series_extent",
+    "parking_keyword_filter": "terrastat.plans.transit:run_parking_keyword_filter",
+    "incident_phase_ids": "terrastat.plans.transit:run_incident_phase_ids",
+    "incident_merge_phases": "terrastat.plans.transit:run_incident_merge_phases",
+    "stop_lookup": "terrastat.plans.transit:run_stop_lookup",
 }
 
 
