@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from terrastat.functions.dates import parse_instant
 from terrastat.functions.numbers import DECIMAL_TEXT, strip_text
 from terrastat.operators.ordering import global_row_number
+from terrastat.operators.spatial import join_point_in_polygon
 from terrastat.sources.tables import read_table
 
 # The keyword that marks a disruption caused by an illegally parked car.
@@ -234,6 +235,11 @@ def stop_lookup(stops: DataFrame) -> DataFrame:
     return best.select("stop_key", "_c.lat", "_c.lon")
 
 
+def stop_districts(stops: DataFrame, districts: DataFrame) -> DataFrame:
+    """Each geocoded stop with the district whose polygon strictly contains it."""
+    return join_point_in_polygon(stop_lookup(stops), districts, "number", out="district")
+
+
 # --- jobs over a landed folder ----------------------------------------------
 
 def run_parking_keyword_filter(spark, folder: str) -> DataFrame:
@@ -264,3 +270,9 @@ def run_incident_sync_summary(spark, folder: str) -> DataFrame:
 def run_stop_lookup(spark, folder: str) -> DataFrame:
     """Stop gazetteer keyed by normalised name."""
     return stop_lookup(read_table(spark, folder, "transit_stops"))
+
+
+def run_stop_districts(spark, folder: str) -> DataFrame:
+    """District of every geocoded stop."""
+    return stop_districts(read_table(spark, folder, "transit_stops"),
+                          read_table(spark, folder, "city_districts"))
