@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from terrastat.functions.dates import parse_instant
 from terrastat.functions.numbers import DECIMAL_TEXT, strip_text
+from terrastat.functions.places import (CROSSING, CROSSING_INFERRED, SQUARE, STOP,
+                                        STREET_NUMBER, classify_place)
+from terrastat.operators.geocode import (crossing_overrides, geocode_cached, geocode_crossings,
+                                         geocode_stops)
 from terrastat.operators.ordering import global_row_number
 from terrastat.operators.spatial import join_point_in_polygon
 from terrastat.sources.tables import read_table
@@ -28,6 +32,8 @@ PARKING_KEYWORD = "falschparker"
 AUTO = "auto"
 INCIDENT_COLUMNS = ["incident_id", "title", "description", "date_start", "date_end",
                     "date_fix", "import_status"]
+# Location fields of an incident; they are taken as one block.
+LOCATION_COLUMNS = ["address", "address_category", "address_full", "lat", "lon", "district"]
 
 
 # --- messages and phases ---------------------------------------------------
@@ -126,36 +132,59 @@ def apply_polls(stored: DataFrame | None, merged: DataFrame) -> DataFrame:
     reopened. After each poll, open ``auto`` incidents missing from it get
     ``date_fix = date_end``. Rows with another status are never touched. A
     batch without polls changes nothing.
+
+    If ``merged`` carries the location fields, an incident keeps the location
+    it was inserted with until one with coordinates arrives; that one is then
+    kept for good.
     """
+    located = all(c in merged.columns for c in LOCATION_COLUMNS)
+    columns = INCIDENT_COLUMNS + (LOCATION_COLUMNS if located else [])
     seen = appearances(merged)
     last_poll = seen.agg(F.max("seq").alias("_k"))
-    per_incident = seen.groupBy("incident_id").agg(
-        F.min_by(F.struct("title", "date_start"), "seq").alias("_first"),
-        F.max_by(F.struct("description", "date_end"), "seq").alias("_last"),
-        F.max("seq").alias("_last_seq"))
-    per_incident = per_incident.crossJoin(F.broadcast(last_poll))
+    aggs = [F.min_by(F.struct("title", "date_start"), "seq").alias("_first"),
+            F.max_by(F.struct("description", "date_end"), "seq").alias("_last"),
+            F.max("seq").alias("_last_seq")]
+    if located:
+        loc = F.struct(*LOCATION_COLUMNS)
+        aggs += [F.min_by(loc, "seq").alias("_loc_first"),
+                 F.min_by(loc, F.when(F.col("lat").isNotNull(), F.col("seq"))).alias("_loc_geo")]
+    per_incident = seen.groupBy("incident_id").agg(*aggs).crossJoin(F.broadcast(last_poll))
     still_open = F.col("_last_seq") == F.col("_k")
-    fresh = per_incident.select(
+    fields = [
         "incident_id", F.col("_first.title").alias("title"),
         F.col("_last.description").alias("description"),
         F.col("_first.date_start").alias("date_start"),
         F.col("_last.date_end").alias("date_end"),
         F.when(still_open, F.lit(None)).otherwise(F.col("_last.date_end"))
         .cast("timestamp").alias("date_fix"),
-        F.lit(AUTO).alias("import_status"))
+        F.lit(AUTO).alias("import_status")]
+    if located:
+        fields += [F.coalesce(F.col("_loc_geo"), F.col("_loc_first")).alias("_loc"),
+                   F.col("_loc_geo").isNotNull().alias("_has_geo")]
+    fresh = per_incident.select(*fields)
     if stored is None:
+        if located:
+            fresh = fresh.select(*INCIDENT_COLUMNS, *[F.col(f"_loc.{c}").alias(c)
+                                                      for c in LOCATION_COLUMNS])
         return fresh
-    return _merge_with_stored(stored, fresh, last_poll)
+    return _merge_with_stored(stored, fresh, last_poll, columns, located)
 
 
-def _merge_with_stored(stored: DataFrame, fresh: DataFrame, last_poll: DataFrame) -> DataFrame:
-    t = stored.select(*[F.col(c).alias(f"t_{c}") for c in INCIDENT_COLUMNS])
+def _merge_with_stored(stored: DataFrame, fresh: DataFrame, last_poll: DataFrame,
+                       columns: list[str], located: bool) -> DataFrame:
+    t = stored.select(*[F.col(c).alias(f"t_{c}") for c in columns])
     j = t.join(fresh, t["t_incident_id"] == fresh["incident_id"], "full_outer") \
         .crossJoin(F.broadcast(last_poll))
     in_t, in_f = F.col("t_incident_id").isNotNull(), F.col("incident_id").isNotNull()
     protected = in_t & F.coalesce(F.col("t_import_status") != AUTO, F.lit(True))
     any_poll = F.col("_k").isNotNull()
     out = []
+    if located:
+        # Stored coordinates are final; otherwise new coordinates replace the block.
+        take_new = in_f & (~in_t | (F.col("t_lat").isNull() & F.col("_has_geo")))
+        for c in LOCATION_COLUMNS:
+            out.append(F.when(protected, F.col(f"t_{c}"))
+                       .when(take_new, F.col(f"_loc.{c}")).otherwise(F.col(f"t_{c}")).alias(c))
     for c in INCIDENT_COLUMNS:
         t_c, f_c = F.col(f"t_{c}"), F.col(c)
         # Title and start are set once, on insert; everything else follows the polls.
@@ -165,7 +194,7 @@ def _merge_with_stored(stored: DataFrame, fresh: DataFrame, last_poll: DataFrame
         else:
             absent_value = t_c
         out.append(F.when(protected, t_c).when(in_f, seen_value).otherwise(absent_value).alias(c))
-    return j.select(*out)
+    return j.select(*out).select(*columns)
 
 
 def incident_lifecycle(infos: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -240,6 +269,90 @@ def stop_districts(stops: DataFrame, districts: DataFrame) -> DataFrame:
     return join_point_in_polygon(stop_lookup(stops), districts, "number", out="district")
 
 
+# --- places and the full pipeline ------------------------------------------
+
+def incident_locations(infos: DataFrame) -> DataFrame:
+    """Place and category named in each distinct parking message text.
+
+    Messages repeat in every poll while an incident lasts, so the distinct
+    (name, description) pairs are classified once.
+    """
+    msgs = parking_messages(infos).select("name", "description").distinct()
+    found = msgs.select("name", incident_id().alias("incident_id"), "description",
+                        classify_place("description").alias("_p"))
+    return found.select("incident_id", "name", "description",
+                        F.col("_p.address").alias("address"),
+                        F.col("_p.category").alias("address_category"))
+
+
+def locate_places(places: DataFrame, stops: DataFrame, districts: DataFrame,
+                  edges: DataFrame | None = None, nodes: DataFrame | None = None,
+                  cache: DataFrame | None = None, gazetteer: DataFrame | None = None
+                  ) -> tuple[DataFrame, DataFrame | None]:
+    """Coordinates, full address and district per distinct ``(address, address_category)``.
+
+    Stops use the stop gazetteer; crossings a manual override, else the street
+    graph (if given); house numbers and squares the cache and address
+    gazetteer (if given); bare streets stay unlocated. Returns the located
+    places and the new address cache (None without a gazetteer).
+    """
+    spark = places.sparkSession
+    distinct = places.select("address", "address_category").where(F.col("address").isNotNull()) \
+        .distinct()
+    cat = F.col("address_category")
+    hits = geocode_stops(distinct.where(cat == STOP), stop_lookup(stops)) \
+        .select("address", F.lit(STOP).alias("address_category"), "lat", "lon",
+                F.lit(None).cast("string").alias("address_full"))
+    crossing_cats = [CROSSING, CROSSING_INFERRED]
+    crossing_places = distinct.where(cat.isin(*crossing_cats))
+    overrides = crossing_places.join(crossing_overrides(spark), "address")
+    found = [hits, overrides.select("address", "address_category", "lat", "lon",
+                                    F.lit(None).cast("string").alias("address_full"))]
+    if edges is not None and nodes is not None:
+        graph_hits = geocode_crossings(
+            crossing_places.join(overrides.select("address"), "address", "left_anti"), edges, nodes)
+        found.append(crossing_places.join(graph_hits, "address").select(
+            "address", "address_category", "lat", "lon",
+            F.lit(None).cast("string").alias("address_full")))
+    new_cache = None
+    if gazetteer is not None:
+        addresses = distinct.where(cat.isin(STREET_NUMBER, SQUARE))
+        if cache is None:
+            cache = spark.createDataFrame([], "full_address string, lat double, lon double")
+        located, new_cache = geocode_cached(addresses, cache, gazetteer)
+        found.append(addresses.join(located, "address").select(
+            "address", "address_category", "lat", "lon", "address_full"))
+    all_found = found[0]
+    for f in found[1:]:
+        all_found = all_found.unionByName(f)
+    placed = distinct.join(all_found.where(F.col("lat").isNotNull()),
+                           ["address", "address_category"], "left")
+    with_district = join_point_in_polygon(placed, districts, "number", out="district")
+    return with_district, new_cache
+
+
+def parking_incidents(infos: DataFrame, stops: DataFrame, districts: DataFrame,
+                      stored: DataFrame | None = None, **lookups) -> DataFrame:
+    """Incident table with location: merge phases per poll, classify and geocode the
+    place, find the district, then open, update and resolve incidents.
+
+    ``lookups`` are the optional street graph (``edges``, ``nodes``) and
+    address ``cache`` / ``gazetteer`` of :func:`locate_places`.
+    """
+    merged = merge_phases(parking_messages(infos))
+    merged = merged.withColumn("_p", classify_place("description")).select(
+        "*", F.col("_p.address").alias("address"),
+        F.col("_p.category").alias("address_category")).drop("_p")
+    places, _ = locate_places(merged, stops, districts, **lookups)
+    located = merged.join(places, ["address", "address_category"], "left")
+    return apply_polls(stored, located)
+
+
+def geocode_failures(incidents: DataFrame) -> DataFrame:
+    """Incidents whose place was named but could not be located."""
+    return incidents.where(F.col("address").isNotNull() & F.col("lat").isNull())
+
+
 # --- jobs over a landed folder ----------------------------------------------
 
 def run_parking_keyword_filter(spark, folder: str) -> DataFrame:
@@ -276,3 +389,15 @@ def run_stop_districts(spark, folder: str) -> DataFrame:
     """District of every geocoded stop."""
     return stop_districts(read_table(spark, folder, "transit_stops"),
                           read_table(spark, folder, "city_districts"))
+
+
+def run_incident_locations(spark, folder: str) -> DataFrame:
+    """Place and category of every distinct parking message."""
+    return incident_locations(read_table(spark, folder, "traffic_infos"))
+
+
+def run_parking_incidents(spark, folder: str) -> DataFrame:
+    """Located parking incidents after every poll, from an empty table."""
+    return parking_incidents(read_table(spark, folder, "traffic_infos"),
+                             read_table(spark, folder, "transit_stops"),
+                             read_table(spark, folder, "city_districts"))
