@@ -57,7 +57,9 @@ def rolling_time_sum(df: DataFrame, keys: Sequence[str], date: str, value: str,
 def keep_trailing_span(df: DataFrame, keys: Sequence[str], date: str, days: int = 365) -> DataFrame:
     """Keep rows on or after the series' last date minus ``days`` (inclusive)."""
     last = F.max(F.col(date)).over(Window.partitionBy(*keys))
-    return df.where(F.col(date) >= F.date_sub(last, days))
+    return (df.withColumn("_series_last", last)
+            .where(F.col(date) >= F.date_sub(F.col("_series_last"), days))
+            .drop("_series_last"))
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: str,
