@@ -130,14 +130,13 @@ def storage_size_class(units: DataFrame, plants: DataFrame) -> DataFrame:
 
 # --- the cleaned unit table ------------------------------------------------
 
-def clean_storage_units(units: DataFrame, plants: DataFrame) -> DataFrame:
-    """Plausible, classified storage units, one row per trimmed unit number.
+def table_rows(enriched: DataFrame) -> DataFrame:
+    """Unit rows with capacity attached, in the table's shape, one row per trimmed unit number.
 
     Among rows of one unit number the kept row is: a battery before other
     technologies, then the earliest valid commissioning date, then one with a
     plant number, then one with a power figure.
     """
-    enriched = attach_capacity(units, plants).where(is_plausible())
     uid = clean_id("einheit_mastr_nummer")
     commissioning = parse_iso_or_dmy_date("inbetriebnahmedatum")
     rows = enriched.where(uid.isNotNull()).select(
@@ -162,6 +161,11 @@ def clean_storage_units(units: DataFrame, plants: DataFrame) -> DataFrame:
                          tie_break=True)
 
 
+def clean_storage_units(units: DataFrame, plants: DataFrame) -> DataFrame:
+    """Plausible, classified storage units, one row per trimmed unit number."""
+    return table_rows(attach_capacity(units, plants).where(is_plausible()))
+
+
 def sync_storage_registry(stored: DataFrame | None, units: DataFrame, plants: DataFrame,
                           mode: str, as_of: str | None = None, days: int = 10) -> DataFrame:
     """Next state of the storage table.
@@ -189,6 +193,18 @@ def storage_snapshot_changes(stored: DataFrame, units: DataFrame, plants: DataFr
     return mirror_changes(stored, clean_storage_units(units, plants), "id", "last_update")
 
 
+def storage_mirror_snapshot(stored: DataFrame, units: DataFrame, plants: DataFrame
+                             ) -> DataFrame:
+    """Next state of the stored table after mirroring one full delivery.
+
+    New ids are inserted, ids whose last update differs at second precision
+    are replaced, ids the cleaned delivery no longer holds are deleted and
+    the rest keep their stored row. One full outer join on the unit id; an
+    empty delivery changes nothing.
+    """
+    return sync_storage_registry(stored, units, plants, mode="full")
+
+
 def storage_coverage_profile(units: DataFrame, plants: DataFrame) -> DataFrame:
     """Rows surviving each enrichment and plausibility stage, with their share of the input."""
     enriched = attach_capacity(units, plants)
