@@ -17,6 +17,7 @@ JOBS = {
     "wind_production": "terrastat.plans.energy:run_wind_production",
     "rolling_means_daily": "terrastat.plans.energy:run_rolling_means_daily",
     "monthly_energy_trailing": "terrastat.plans.energy:run_monthly_energy_trailing",
+    "renewable_share": "terrastat.plans.share:run_renewable_share",
     "storage_capacity_attach": "terrastat.plans.storage:run_storage_capacity_attach",
     "storage_plausibility": "terrastat.plans.storage:run_storage_plausibility",
     "storage_size_class": "terrastat.plans.storage:run_storage_size_class",
