@@ -1 +1 @@
-"""Writers for job results."""
+"""Writers for job results: versioned snapshots and batched delivery to receivers."""
