@@ -14,6 +14,7 @@ from terrastat.functions.codes import WIND_STATUS, decode_labels, zero_pad
 from terrastat.functions.dates import parse_iso_or_dmy_date
 from terrastat.functions.geo import utm_to_wgs84
 from terrastat.functions.numbers import exact, parse_decimal, round_half_even, strip_text
+from terrastat.operators.ownership import tag_owner
 from terrastat.sources.tables import read_table
 
 # Northings above this cannot be projected (they lie beyond the pole).
@@ -83,9 +84,14 @@ def turbine_rows(valid: DataFrame) -> DataFrame:
     )
 
 
-def wind_registry_import(turbines: DataFrame) -> DataFrame:
-    """The rebuilt turbine table: one row per valid turbine."""
-    return turbine_rows(validated(turbines).where(F.col("reject_reason").isNull()))
+def wind_registry_import(turbines: DataFrame, ownership: DataFrame | None = None) -> DataFrame:
+    """The rebuilt turbine table: one row per valid turbine.
+
+    With ``ownership`` (``owner_row``, ``owner``, ``unit_id``) each turbine also
+    gets ``region_owner``, the first owner listing it.
+    """
+    rows = turbine_rows(validated(turbines).where(F.col("reject_reason").isNull()))
+    return rows if ownership is None else tag_owner(rows, ownership)
 
 
 def wind_quarantine(turbines: DataFrame) -> DataFrame:

@@ -49,3 +49,12 @@ def test_projection_anchor_and_nulls(spark):
     got = df.select(utm_to_wgs84("x", "y").alias("p")).collect()
     assert abs(got[0].p.lon - 9.0) < 1e-12 and abs(got[0].p.lat) < 1e-12
     assert got[1].p is None and got[2].p is None
+
+
+def test_tag_owner_first_listing_wins(spark):
+    from terrastat.operators.ownership import tag_owner
+    units = spark.createDataFrame([("SEE91",), ("SEE92",), ("SEE93",)], "id string")
+    owners = spark.createDataFrame([(2, "b", "SEE91"), (1, "a", "SEE91"), (3, "b", "SEE92")],
+                                   "owner_row int, owner string, unit_id string")
+    got = {r.id: r.region_owner for r in tag_owner(units, owners).collect()}
+    assert got == {"SEE91": "a", "SEE92": "b", "SEE93": None}
