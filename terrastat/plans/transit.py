@@ -119,6 +119,11 @@ def numbered_polls(merged: DataFrame) -> DataFrame:
     return global_row_number(polls, ["polled_at", "poll_id"], "seq").select("poll_id", "seq")
 
 
+def last_sequence(seen: DataFrame) -> int | None:
+    """Number of the last poll applied (None without polls): one scalar for the driver."""
+    return seen.agg(F.max("seq")).first()[0]
+
+
 def appearances(merged: DataFrame) -> DataFrame:
     """Merged incident records with the sequence number of their poll."""
     return merged.join(numbered_polls(merged), "poll_id")
@@ -140,7 +145,7 @@ def apply_polls(stored: DataFrame | None, merged: DataFrame) -> DataFrame:
     located = all(c in merged.columns for c in LOCATION_COLUMNS)
     columns = INCIDENT_COLUMNS + (LOCATION_COLUMNS if located else [])
     seen = appearances(merged)
-    last_poll = seen.agg(F.max("seq").alias("_k"))
+    last_poll = last_sequence(seen)
     aggs = [F.min_by(F.struct("title", "date_start"), "seq").alias("_first"),
             F.max_by(F.struct("description", "date_end"), "seq").alias("_last"),
             F.max("seq").alias("_last_seq")]
@@ -148,8 +153,8 @@ def apply_polls(stored: DataFrame | None, merged: DataFrame) -> DataFrame:
         loc = F.struct(*LOCATION_COLUMNS)
         aggs += [F.min_by(loc, "seq").alias("_loc_first"),
                  F.min_by(loc, F.when(F.col("lat").isNotNull(), F.col("seq"))).alias("_loc_geo")]
-    per_incident = seen.groupBy("incident_id").agg(*aggs).crossJoin(F.broadcast(last_poll))
-    still_open = F.col("_last_seq") == F.col("_k")
+    per_incident = seen.groupBy("incident_id").agg(*aggs)
+    still_open = F.col("_last_seq") == F.lit(last_poll)
     fields = [
         "incident_id", F.col("_first.title").alias("title"),
         F.col("_last.description").alias("description"),
@@ -170,14 +175,13 @@ def apply_polls(stored: DataFrame | None, merged: DataFrame) -> DataFrame:
     return _merge_with_stored(stored, fresh, last_poll, columns, located)
 
 
-def _merge_with_stored(stored: DataFrame, fresh: DataFrame, last_poll: DataFrame,
+def _merge_with_stored(stored: DataFrame, fresh: DataFrame, last_poll: int | None,
                        columns: list[str], located: bool) -> DataFrame:
     t = stored.select(*[F.col(c).alias(f"t_{c}") for c in columns])
-    j = t.join(fresh, t["t_incident_id"] == fresh["incident_id"], "full_outer") \
-        .crossJoin(F.broadcast(last_poll))
+    j = t.join(fresh, t["t_incident_id"] == fresh["incident_id"], "full_outer")
     in_t, in_f = F.col("t_incident_id").isNotNull(), F.col("incident_id").isNotNull()
     protected = in_t & F.coalesce(F.col("t_import_status") != AUTO, F.lit(True))
-    any_poll = F.col("_k").isNotNull()
+    any_poll = F.lit(last_poll is not None)
     out = []
     if located:
         # Stored coordinates are final; otherwise new coordinates replace the block.
@@ -215,19 +219,19 @@ def incident_sync_summary(infos: DataFrame) -> DataFrame:
     multi-phase incidents and polls without parking messages."""
     merged = merge_phases(parking_messages(infos))
     seen = appearances(merged)
-    k = seen.agg(F.max("seq").alias("_k"))
+    k = last_sequence(seen)
     w = Window.partitionBy("incident_id").orderBy("seq")
     steps = seen.select(
         "incident_id", "seq", "description", "date_end", "phases",
         F.lag("seq").over(w).alias("_prev_seq"),
         F.lag("description").over(w).alias("_prev_desc"),
         F.lag("date_end").over(w).alias("_prev_end"),
-        F.lead("seq").over(w).alias("_next_seq")).crossJoin(F.broadcast(k))
+        F.lead("seq").over(w).alias("_next_seq"))
     known = F.col("_prev_seq").isNotNull()
     was_fixed = (F.col("seq") - F.col("_prev_seq") > 1) & F.col("_prev_end").isNotNull()
     changed = (~F.col("description").eqNullSafe(F.col("_prev_desc"))
                | ~F.col("date_end").eqNullSafe(F.col("_prev_end")) | was_fixed)
-    missed_next = F.coalesce(F.col("_next_seq") - F.col("seq") > 1, F.col("seq") < F.col("_k"))
+    missed_next = F.coalesce(F.col("_next_seq") - F.col("seq") > 1, F.col("seq") < F.lit(k))
     counts = steps.agg(
         F.count_if(~known).alias("inserted"),
         F.count_if(known & changed).alias("updated"),
@@ -235,11 +239,11 @@ def incident_sync_summary(infos: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("phases") >= 2, F.col("incident_id"))).alias("multi_phase"))
     all_polls = infos.select("poll_id").distinct()
     skipped = all_polls.join(merged.select("poll_id").distinct(), "poll_id", "left_anti") \
-        .agg(F.count(F.lit(1)).alias("polls_skipped"))
-    metrics = ["inserted", "updated", "resolved", "multi_phase", "polls_skipped"]
+        .agg(F.lit("polls_skipped").alias("metric"), F.count(F.lit(1)).cast("long").alias("value"))
+    metrics = ["inserted", "updated", "resolved", "multi_phase"]
     pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("long").alias("value"))
                       for m in metrics])
-    return counts.crossJoin(skipped).select(F.explode(pairs).alias("_m")).select("_m.*")
+    return counts.select(F.explode(pairs).alias("_m")).select("_m.*").unionByName(skipped)
 
 
 # --- stops and districts ---------------------------------------------------
