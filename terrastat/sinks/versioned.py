@@ -2,15 +2,18 @@
 
 Parquet files cannot be updated in place, and a micro-batch may run twice
 after a failure. Batch ``n`` therefore reads the newest complete snapshot
-numbered below ``n`` and writes snapshot ``n`` in full (overwriting a partial
-attempt). Replaying a batch reproduces the same snapshot, so the sink is
-idempotent. This suits tables that are small next to their inputs, such as
-daily totals or incident lists; large tables are appended by partition
-instead.
+numbered below ``n`` and writes snapshot ``n`` in full, each attempt into a
+folder of its own, so nothing is ever deleted or overwritten; a snapshot
+counts once its ``_SUCCESS`` marker exists. Replaying a batch reproduces the
+same snapshot, so the sink is idempotent. This suits tables that are small
+next to their inputs, such as daily totals or incident lists; large tables
+are appended by partition instead.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v="
@@ -22,8 +25,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def complete_versions(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the snapshots whose write finished (they hold a ``_SUCCESS`` marker)."""
+def complete_versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """``(number, attempt)`` of the snapshots whose write finished (``_SUCCESS`` exists)."""
     fs, root, jvm = _fs(spark, table)
     if not fs.exists(root):
         return []
@@ -32,20 +35,22 @@ def complete_versions(spark: SparkSession, table: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
+                number, _, attempt = name[len(_PREFIX):].partition(".")
+                out.append((int(number), attempt))
     return sorted(out)
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/{_PREFIX}{version:012d}"
+def version_path(table: str, version: int, attempt: str = "") -> str:
+    suffix = f".{attempt}" if attempt else ""
+    return f"{table.rstrip('/')}/{_PREFIX}{version:012d}{suffix}"
 
 
 def read_before(spark: SparkSession, table: str, version: int | None, schema) -> DataFrame:
     """The newest complete snapshot numbered below ``version`` (all, if None); empty if none."""
-    versions = [v for v in complete_versions(spark, table) if version is None or v < version]
+    versions = [v for v in complete_versions(spark, table) if version is None or v[0] < version]
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(table, versions[-1]))
+    return spark.read.schema(schema).parquet(version_path(table, *versions[-1]))
 
 
 def read_latest(spark: SparkSession, table: str, schema) -> DataFrame:
@@ -53,4 +58,5 @@ def read_latest(spark: SparkSession, table: str, schema) -> DataFrame:
 
 
 def write_version(df: DataFrame, table: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(table, version))
+    """Write snapshot ``version`` into a new attempt folder."""
+    df.write.mode("errorifexists").parquet(version_path(table, version, os.urandom(6).hex()))
