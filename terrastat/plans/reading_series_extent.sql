@@ -5,5 +5,5 @@ WITH l AS (
   WHERE rn = 1)
 SELECT unit_code, min(area) AS area, min(production_type) AS production_type,
        count(*)::BIGINT AS readings, min(reading_ts) AS first_ts, max(reading_ts) AS last_ts,
-       arg_max(mw, reading_ts) AS latest_mw
+       arg_max_null(mw, reading_ts) AS latest_mw
 FROM l GROUP BY unit_code

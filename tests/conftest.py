@@ -28,3 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def folder():
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_folder():
+    return os.path.join(data_root(), "odd")

@@ -49,3 +49,11 @@ def test_job_matches_sql(spark, folder, name):
     got = _job(name)(spark, folder)
     expected = duckdb_result(folder, check_sql(name))
     assert_same(got, expected)
+
+
+@pytest.mark.parametrize("name", [n for n in check_sql_names() if n in JOBS])
+def test_job_matches_sql_on_odd_rows(spark, odd_folder, name):
+    """The same, over a small copy of the tables with nulls, repeated rows and keys."""
+    got = _job(name)(spark, odd_folder)
+    expected = duckdb_result(odd_folder, check_sql(name))
+    assert_same(got, expected)
