@@ -60,3 +60,15 @@ def read_latest(spark: SparkSession, table: str, schema) -> DataFrame:
 def write_version(df: DataFrame, table: str, version: int) -> None:
     """Write snapshot ``version`` into a new attempt folder."""
     df.write.mode("errorifexists").parquet(version_path(table, version, os.urandom(6).hex()))
+
+
+def replace_table(spark: SparkSession, df: DataFrame, table: str) -> int:
+    """Rebuild mode: store ``df`` as the table's next complete snapshot; returns its number.
+
+    Readers of :func:`read_latest` switch to it once it is complete; earlier
+    snapshots stay where they are, so a reader in flight is never cut off.
+    """
+    versions = complete_versions(spark, table)
+    number = versions[-1][0] + 1 if versions else 0
+    write_version(df, table, number)
+    return number
