@@ -25,6 +25,7 @@ from terrastat.operators.geocode import (crossing_overrides, geocode_cached, geo
                                          geocode_stops)
 from terrastat.operators.ordering import global_row_number
 from terrastat.operators.spatial import join_point_in_polygon
+from terrastat.session import work_dir
 from terrastat.sources.tables import read_table
 
 # The keyword that marks a disruption caused by an illegally parked car.
@@ -343,12 +344,22 @@ def parking_incidents(infos: DataFrame, stops: DataFrame, districts: DataFrame,
     ``lookups`` are the optional street graph (``edges``, ``nodes``) and
     address ``cache`` / ``gazetteer`` of :func:`locate_places`.
     """
-    merged = merge_phases(parking_messages(infos))
-    merged = merged.withColumn("_p", classify_place("description")).select(
-        "*", F.col("_p.address").alias("address"),
-        F.col("_p.category").alias("address_category")).drop("_p")
+    # The merged polls feed the place lookups, the poll numbering and the
+    # lifecycle; a reliable checkpoint in the shared work folder computes them
+    # once instead of once per branch, cuts the lineage and survives the loss
+    # of an executor.
+    work_dir(infos.sparkSession)
+    merged = merge_phases(parking_messages(infos)).checkpoint()
+    # An incident repeats its text in every poll: classify each distinct text once.
+    texts = merged.select("description").distinct().where(F.col("description").isNotNull())
+    texts = texts.withColumn("_p", classify_place("description")).select(
+        "description", F.col("_p.address").alias("address"),
+        F.col("_p.category").alias("address_category"))
+    merged = merged.join(texts, "description", "left")
     places, _ = locate_places(merged, stops, districts, **lookups)
-    located = merged.join(places, ["address", "address_category"], "left")
+    # The lifecycle reads its input twice (poll numbering, then the merge);
+    # the located records are checkpointed so the lookups run once.
+    located = merged.join(places, ["address", "address_category"], "left").checkpoint()
     return apply_polls(stored, located)
 
 
