@@ -120,9 +120,10 @@ def numbered_polls(merged: DataFrame) -> DataFrame:
     return global_row_number(polls, ["polled_at", "poll_id"], "seq").select("poll_id", "seq")
 
 
-def last_sequence(seen: DataFrame) -> int | None:
-    """Number of the last poll applied (None without polls): one scalar for the driver."""
-    return seen.agg(F.max("seq")).first()[0]
+def last_sequence(seen: DataFrame) -> Column:
+    """Number of the last poll applied (null without polls), as a scalar subquery:
+    Spark evaluates it once, and no row is joined to every other."""
+    return seen.select(F.max("seq")).scalar()
 
 
 def appearances(merged: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def apply_polls(stored: DataFrame | None, merged: DataFrame) -> DataFrame:
         aggs += [F.min_by(loc, "seq").alias("_loc_first"),
                  F.min_by(loc, F.when(F.col("lat").isNotNull(), F.col("seq"))).alias("_loc_geo")]
     per_incident = seen.groupBy("incident_id").agg(*aggs)
-    still_open = F.col("_last_seq") == F.lit(last_poll)
+    still_open = F.col("_last_seq") == last_poll
     fields = [
         "incident_id", F.col("_first.title").alias("title"),
         F.col("_last.description").alias("description"),
@@ -176,13 +177,13 @@ def apply_polls(stored: DataFrame | None, merged: DataFrame) -> DataFrame:
     return _merge_with_stored(stored, fresh, last_poll, columns, located)
 
 
-def _merge_with_stored(stored: DataFrame, fresh: DataFrame, last_poll: int | None,
+def _merge_with_stored(stored: DataFrame, fresh: DataFrame, last_poll: Column,
                        columns: list[str], located: bool) -> DataFrame:
     t = stored.select(*[F.col(c).alias(f"t_{c}") for c in columns])
     j = t.join(fresh, t["t_incident_id"] == fresh["incident_id"], "full_outer")
     in_t, in_f = F.col("t_incident_id").isNotNull(), F.col("incident_id").isNotNull()
     protected = in_t & F.coalesce(F.col("t_import_status") != AUTO, F.lit(True))
-    any_poll = F.lit(last_poll is not None)
+    any_poll = last_poll.isNotNull()
     out = []
     if located:
         # Stored coordinates are final; otherwise new coordinates replace the block.
@@ -232,11 +233,14 @@ def incident_sync_summary(infos: DataFrame) -> DataFrame:
     was_fixed = (F.col("seq") - F.col("_prev_seq") > 1) & F.col("_prev_end").isNotNull()
     changed = (~F.col("description").eqNullSafe(F.col("_prev_desc"))
                | ~F.col("date_end").eqNullSafe(F.col("_prev_end")) | was_fixed)
-    missed_next = F.coalesce(F.col("_next_seq") - F.col("seq") > 1, F.col("seq") < F.lit(k))
+    missed_next = F.coalesce(F.col("_next_seq") - F.col("seq") > 1, F.col("seq") < k)
+    # The poll number comes from a range-partitioned numbering, which Spark
+    # treats as nondeterministic; the flag is computed before the aggregate.
+    steps = steps.withColumn("_resolved", missed_next & F.col("date_end").isNotNull())
     counts = steps.agg(
         F.count_if(~known).alias("inserted"),
         F.count_if(known & changed).alias("updated"),
-        F.count_if(missed_next & F.col("date_end").isNotNull()).alias("resolved"),
+        F.count_if("_resolved").alias("resolved"),
         F.count_distinct(F.when(F.col("phases") >= 2, F.col("incident_id"))).alias("multi_phase"))
     all_polls = infos.select("poll_id").distinct()
     skipped = all_polls.join(merged.select("poll_id").distinct(), "poll_id", "left_anti") \
