@@ -53,18 +53,19 @@ def attach_capacity(units: DataFrame, plants: DataFrame) -> DataFrame:
     """Every unit row with ``capacity_kwh`` taken from its plant (null if unmatched).
 
     Only when the plant export is empty altogether does each unit keep its own
-    ``nutzbare_speicherkapazitaet``. Units without a plant number skip the join:
-    they cannot match, and at scale they would all hash to one task.
+    ``nutzbare_speicherkapazitaet``. Units without a plant number cannot
+    match; they get a join key of their own that no plant has (a hash of the
+    row), so they spread over all tasks instead of hashing to one, and the
+    unit table is read once.
     """
     if plants.isEmpty():
         return units.withColumn("capacity_kwh", F.col("nutzbare_speicherkapazitaet"))
     caps = plant_capacities(plants)
-    with_plant = units.where(F.col("spe_mastr_nummer").isNotNull())
-    without = units.where(F.col("spe_mastr_nummer").isNull()) \
-        .withColumn("capacity_kwh", F.lit(None).cast("double"))
-    joined = with_plant.join(caps, with_plant["spe_mastr_nummer"] == caps["plant_id"], "left") \
-        .drop("plant_id")
-    return joined.unionByName(without)
+    spread = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in units.columns])
+                      .cast("string"))
+    keyed = units.withColumn("_plant_key", F.coalesce(F.col("spe_mastr_nummer"), spread))
+    return keyed.join(caps, keyed["_plant_key"] == caps["plant_id"], "left") \
+        .drop("plant_id", "_plant_key")
 
 
 # --- plausibility and size classes ----------------------------------------
