@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from terrastat.functions.dates import parse_compact_date
 from terrastat.functions.numbers import null_sentinels
 from terrastat.operators.dedup import asc, dedup_ordered, desc
-from terrastat.operators.reconcile import diff_changes
 from terrastat.sources.tables import read_table
 
 # Station file measures and the columns they become.
@@ -88,8 +87,28 @@ def delivery_days(lines: DataFrame, delivery: int) -> DataFrame:
 
 def weather_delivery_changes(lines: DataFrame, stored: int = 0, new: int = 1) -> DataFrame:
     """Dry run: what applying delivery ``new`` to the days of delivery ``stored`` would change."""
-    changes = diff_changes(delivery_days(lines, stored), delivery_days(lines, new), DAY_KEY,
-                           list(MEASURES.values()))
+    # One aggregation per station and day picks the first line of each
+    # delivery, so the file lines are read and shuffled once.
+    measures = list(MEASURES.values())
+    parsed = parsed_days(lines)
+    row = F.struct(*[F.col(m) for m in measures])
+
+    def first_of(delivery: int):
+        return F.min_by(row, F.when(F.col("delivery") == delivery, F.col("line_no")))
+
+    days = parsed.groupBy(*DAY_KEY).agg(first_of(stored).alias("_old"),
+                                        first_of(new).alias("_new"),
+                                        F.max(F.col("delivery") == stored).alias("_has_old"),
+                                        F.max(F.col("delivery") == new).alias("_has_new"))
+    delivered = days.where(F.col("_has_new"))
+    changed = sum((~F.col(f"_old.{m}").eqNullSafe(F.col(f"_new.{m}"))).cast("int")
+                  for m in measures)
+    has_old = F.coalesce(F.col("_has_old"), F.lit(False))
+    changes = delivered.select(
+        *DAY_KEY,
+        F.when(~has_old, F.lit("insert")).when(changed > 0, F.lit("update"))
+        .otherwise(F.lit("unchanged")).alias("action"),
+        F.when(has_old, changed).otherwise(F.lit(0)).cast("int").alias("changed_fields"))
     return changes.select(*DAY_KEY, "action", "changed_fields")
 
 
