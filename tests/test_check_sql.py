@@ -10,6 +10,9 @@ from tests.compare import assert_same, duckdb_result
 JOBS = {
     "solar_potential_timeseries": "terrastat.plans.solar:run_solar_potential_timeseries",
     "monthly_net_deltas": "terrastat.plans.solar:run_monthly_net_deltas",
+    "solar_incremental_window": "terrastat.plans.solar:run_solar_incremental_window",
+    "solar_units_by_state_type": "terrastat.plans.solar:run_solar_units_by_state_type",
+    "solar_registry_sync": "terrastat.plans.solar:run_solar_registry_sync",
     "readings_first_delivery": "terrastat.plans.energy:run_readings_first_delivery",
     "reading_revisions": "terrastat.plans.energy:run_reading_revisions",
     "reading_series_extent": "terrastat.plans.energy:run_reading_series_extent",
