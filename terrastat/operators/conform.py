@@ -141,3 +141,21 @@ def normalize_period_keys(period: str = "period", category: str = "category") ->
     day = F.when(p.contains("T"), F.substring_index(p, "T", 1)).otherwise(F.substring(p, 1, 10))
     return F.when(p.isNull() | (p == ""), F.lit("")) \
         .when(F.col(category) == "15min", quarter).otherwise(day)
+
+
+def scan_incremental(df: DataFrame, candidates: Sequence[str], as_of: str, days: int = 10,
+                     full: bool = False) -> DataFrame:
+    """Rows changed at or after midnight of ``as_of - days``.
+
+    The change column is the first of ``candidates`` present in the schema;
+    with none present, or in full mode, every row is kept. The bound is a
+    literal, so the filter reaches the Parquet scan.
+    """
+    import datetime as dt
+
+    present = [c for c in candidates if c in df.columns]
+    if full or not present:
+        return df
+    column = present[0]
+    since = dt.datetime.combine(dt.date.fromisoformat(as_of) - dt.timedelta(days=days), dt.time())
+    return df.where(F.col(f"`{column}`") >= F.lit(since).cast(df.schema[column].dataType))

@@ -63,3 +63,16 @@ def test_replace_table_keeps_earlier_snapshots(spark, tmp_path):
     assert sorted(r.year for r in read_latest(spark, table, "year int").collect()) == [2, 3]
     snapshots = [p.name for p in tmp_path.joinpath("co2").iterdir()]
     assert len(snapshots) == 2 and all(n.startswith("v=") for n in snapshots)
+
+
+def test_scan_incremental_first_candidate_and_full_mode(spark):
+    import datetime as dt
+    df = spark.createDataFrame([(1, dt.datetime(2024, 12, 20, 23, 59)),
+                                (2, dt.datetime(2024, 12, 21, 0, 0)),
+                                (3, dt.datetime(2025, 1, 5))],
+                               "k int, date_last_update timestamp_ntz")
+    got = cf.scan_incremental(df, ["DatumLetzteAktualisierung", "date_last_update"],
+                              "2024-12-31", 10)
+    assert sorted(r.k for r in got.collect()) == [2, 3]
+    assert cf.scan_incremental(df, ["x"], "2024-12-31").count() == 3
+    assert cf.scan_incremental(df, ["date_last_update"], "2024-12-31", full=True).count() == 3
