@@ -372,6 +372,19 @@ def geocode_failures(incidents: DataFrame) -> DataFrame:
     return incidents.where(F.col("address").isNotNull() & F.col("lat").isNull())
 
 
+def geocode_failure_report(incidents: DataFrame) -> DataFrame:
+    """Per place category: incidents with a named place, those left unlocated, and
+    their share, to show which lookups (stops, crossings, addresses) need work."""
+    named = incidents.where(F.col("address").isNotNull())
+    counts = named.groupBy("address_category").agg(
+        F.count(F.lit(1)).alias("named"),
+        F.count_if(F.col("lat").isNull()).alias("unlocated"))
+    return counts.select(
+        "address_category", F.col("named").cast("long"), F.col("unlocated").cast("long"),
+        F.bround(F.col("unlocated").cast("decimal(20,0)") / F.col("named"), 4)
+        .cast("double").alias("unlocated_share"))
+
+
 # --- jobs over a landed folder ----------------------------------------------
 
 def run_parking_keyword_filter(spark, folder: str) -> DataFrame:
@@ -415,6 +428,11 @@ def run_incident_locations(spark, folder: str) -> DataFrame:
     return incident_locations(read_table(spark, folder, "traffic_infos"))
 
 
+def run_geocode_failure_report(spark, folder: str) -> DataFrame:
+    """Unlocated parking incidents per place category, after every poll."""
+    return geocode_failure_report(run_parking_incidents(spark, folder))
+
+
 def run_parking_incidents(spark, folder: str) -> DataFrame:
     """Located parking incidents after every poll, from an empty table."""
     return parking_incidents(read_table(spark, folder, "traffic_infos"),

@@ -79,3 +79,14 @@ def test_cache_resolves_only_missing_and_remembers_misses(spark):
     misses = new_cache.where(F.col("lat").isNull()).collect()
     assert [r.full_address for r in misses] == ["Feldweg 1, Wien, Österreich"]
     assert new_cache.count() == 3
+
+
+def test_geocode_failure_report_adds_up(spark, folder):
+    from terrastat.plans import transit
+    incidents = transit.run_parking_incidents(spark, folder)
+    report = {r.address_category: r for r in transit.geocode_failure_report(incidents).collect()}
+    named = incidents.where("address IS NOT NULL")
+    assert sum(r.named for r in report.values()) == named.count()
+    assert sum(r.unlocated for r in report.values()) == transit.geocode_failures(incidents).count()
+    for r in report.values():
+        assert 0.0 <= r.unlocated_share <= 1.0
