@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from terrastat.functions.codes import UNIT_STATUS, clean_id, decode_labels
 from terrastat.functions.dates import parse_iso_or_dmy_date
-from terrastat.functions.numbers import parse_decimal, round_half_even, strip_text
+from terrastat.functions.numbers import (clean_double, exact, parse_decimal, round_half_even,
+                                         strip_text)
 from terrastat.operators.dedup import asc, dedup_ordered
 from terrastat.operators.reconcile import mirror_changes, mirror_snapshot, upsert_overwrite
 from terrastat.sources.tables import read_table
@@ -232,6 +233,20 @@ def storage_coverage_profile(units: DataFrame, plants: DataFrame) -> DataFrame:
         .alias("share"))
 
 
+def storage_capacity_by_state(units: DataFrame, plants: DataFrame) -> DataFrame:
+    """Units, usable capacity (kWh) and net power (kW) per federal state and size
+    class of the cleaned storage table; missing figures count as zero."""
+    cleaned = clean_storage_units(units, plants)
+    agg = cleaned.groupBy("federal_state", "category").agg(
+        F.count(F.lit(1)).alias("units"),
+        F.sum(F.coalesce(exact(clean_double("usable_storage_capacity_kwh")),
+                         exact(F.lit(0)))).alias("_kwh"),
+        F.sum(F.coalesce(exact(clean_double("net_power_kw")), exact(F.lit(0)))).alias("_kw"))
+    return agg.select("federal_state", "category", F.col("units").cast("long"),
+                      round_half_even("_kwh", 3).alias("usable_storage_capacity_kwh"),
+                      round_half_even("_kw", 3).alias("net_power_kw"))
+
+
 # --- jobs over a landed folder ----------------------------------------------
 
 def _inputs(spark, folder):
@@ -258,6 +273,11 @@ def run_storage_registry_sync(spark, folder: str) -> DataFrame:
     return sync_storage_registry(None, *_inputs(spark, folder), mode="rebuild")
 
 
+def run_storage_capacity_by_state(spark, folder: str) -> DataFrame:
+    """Storage units, capacity and power per federal state and size class."""
+    return storage_capacity_by_state(*_inputs(spark, folder))
+
+
 def run_storage_coverage_profile(spark, folder: str) -> DataFrame:
     """Coverage counts per stage of a storage delivery."""
     return storage_coverage_profile(*_inputs(spark, folder))

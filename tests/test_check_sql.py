@@ -60,3 +60,16 @@ def test_job_matches_sql_on_odd_rows(spark, odd_folder, name):
     got = _job(name)(spark, odd_folder)
     expected = duckdb_result(odd_folder, check_sql(name))
     assert_same(got, expected)
+
+
+def test_storage_capacity_by_state_adds_up(spark, folder):
+    from terrastat.plans import storage
+    from terrastat.sources.tables import read_table
+    units = read_table(spark, folder, "storage_units")
+    plants = read_table(spark, folder, "storage_plants")
+    report = storage.storage_capacity_by_state(units, plants).toPandas()
+    cleaned = storage.clean_storage_units(units, plants).toPandas()
+    assert report["units"].sum() == len(cleaned)
+    assert abs(report["net_power_kw"].sum() - cleaned["net_power_kw"].fillna(0).sum()) < 1e-3 * len(report) + 1e-6 * abs(cleaned["net_power_kw"].fillna(0).sum())
+    assert abs(report["usable_storage_capacity_kwh"].sum()
+               - cleaned["usable_storage_capacity_kwh"].fillna(0).sum()) < 1e-3 * len(report) + 1e-6 * abs(cleaned["usable_storage_capacity_kwh"].fillna(0).sum())
