@@ -9,7 +9,7 @@ file. Per station and day the latest delivery wins, then the lowest line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrastat.functions.dates import parse_compact_date
@@ -123,6 +123,29 @@ def weather_series_extent(days: DataFrame) -> DataFrame:
                       "latest_mean", (span - F.col("days")).cast("long").alias("missing_days"))
 
 
+def weather_station_gaps(days: DataFrame) -> DataFrame:
+    """Per station: delivered days, missing days between the first and last, and
+    the longest run of missing days with its first day (null without a gap).
+
+    Each day looks ahead to the station's next delivered day; the window holds
+    one station's days, a few thousand rows at most.
+    """
+    per_day = days.select("station", "date").distinct()
+    nxt = F.lead("date").over(Window.partitionBy("station").orderBy("date"))
+    gaps = per_day.withColumn("_next", nxt) \
+        .withColumn("_gap", F.coalesce(F.datediff("_next", "date") - 1, F.lit(0)))
+    agg = gaps.groupBy("station").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("_gap").alias("missing_days"),
+        F.max("_gap").alias("longest_gap_days"),
+        F.min_by(F.date_add("date", 1), F.struct(-F.col("_gap"), F.col("date")))
+        .alias("_start"))
+    return agg.select(
+        "station", F.col("days").cast("long"), F.col("missing_days").cast("long"),
+        F.col("longest_gap_days").cast("long"),
+        F.when(F.col("longest_gap_days") > 0, F.col("_start")).alias("longest_gap_start"))
+
+
 # --- jobs over a landed folder ----------------------------------------------
 
 def run_weather_daily_de(spark, folder: str) -> DataFrame:
@@ -142,6 +165,11 @@ def run_weather_delivery_changes(spark, folder: str) -> DataFrame:
     return weather_delivery_changes(read_table(spark, folder, "weather_days"))
 
 
+def run_weather_station_gaps(spark, folder: str) -> DataFrame:
+    """Missing days and the longest gap of every station's reconciled series."""
+    return weather_station_gaps(reconciled_days(read_table(spark, folder, "weather_days")))
+
+
 def run_weather_series_extent(spark, folder: str) -> DataFrame:
     """Extent of every station's reconciled series."""
     return weather_series_extent(reconciled_days(read_table(spark, folder, "weather_days")))
