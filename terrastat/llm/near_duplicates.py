@@ -172,7 +172,7 @@ def _nodes(texts: DataFrame, forest: Forest) -> DataFrame:
     Where several trees put the same texts together, one of them is enough.
     """
     width, bits = 4 * forest.depth, 4 * forest.shortest
-    members = texts.select("text_id", F.posexplode(F.array(*(
+    members = texts.select("text_id", "text_key", F.posexplode(F.array(*(
         F.xxhash64(F.expr(f"substring(labels, {1 + tree * width}, {bits})")) for tree in range(forest.trees)))).alias("tree", "node"))
     groups = (members.groupBy("tree", "node")
               .agg(F.count("*").alias("n"), F.sum(F.xxhash64("text_id").cast("decimal(38,0)")).alias("who"))
@@ -181,19 +181,23 @@ def _nodes(texts: DataFrame, forest: Forest) -> DataFrame:
     placed = members.join(groups, ["tree", "node"]).withColumn(
         "own", F.pmod(F.xxhash64("text_id", F.lit(3)), F.col("parts")).cast("int"))
     # Of a split node, every pair of blocks meets once.
-    return placed.select("text_id", "tree", "node", "own", F.explode(
+    return placed.select("text_id", "text_key", "tree", "node", "own", F.explode(
         F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
             F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))).alias("pair"))
 
 
-def find_links(texts: DataFrame, forest: Forest) -> DataFrame:
-    """``a``, ``b`` and ``similarity`` of links that span all groups of similar texts."""
-    gathered = _nodes(texts, forest).join(texts.select("text_id", "shingles", "labels"), "text_id").select(
+def find_links(texts: DataFrame, prints: DataFrame, forest: Forest) -> DataFrame:
+    """``a``, ``b`` and ``similarity`` of links that span all groups of similar texts.
+
+    ``texts`` has labels alone; shingles, the bulk of the data, are fetched from ``prints`` once.
+    """
+    sets = prints.select(F.col("doc_id").alias("text_id"), "text_key", "shingles", "labels")
+    gathered = _nodes(texts, forest).join(sets, ["text_id", "text_key"]).select(
         "tree", "node", "pair", "own", "text_id", "shingles",
         F.expr(f"substring(labels, 1 + tree * {4 * forest.depth}, {4 * forest.depth})").alias("label"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("text_id")
+        rows = rows.drop_duplicates("text_id").sort_values("text_id")
         found = [np.frombuffer(x, np.uint32) for x in rows["shingles"]]
         labelled = np.frombuffer(b"".join(rows["label"]), np.uint32).reshape(len(rows), -1)
         own = rows["own"].to_numpy()
@@ -237,9 +241,10 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     keyed = prints.where("text_key is not null")
     copies = keyed.groupBy("text_key").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n"))
     # One row of each text; equal rows of one document count once.
-    texts = keyed.join(copies.select(F.col("text_id").alias("doc_id"), "text_key"), ["doc_id", "text_key"]).select(
-        F.col("doc_id").alias("text_id"), "shingles", "labels").dropDuplicates(["text_id"])
-    links = find_links(texts, forest).checkpoint()
+    texts = (keyed.select("doc_id", "text_key", "labels")
+             .join(copies.select(F.col("text_id").alias("doc_id"), "text_key"), ["doc_id", "text_key"])
+             .select(F.col("doc_id").alias("text_id"), "text_key", "labels").dropDuplicates(["text_id"]))
+    links = find_links(texts, keyed, forest).checkpoint()
     ends = links.select(F.col("a").alias("text_id"), F.col("b").alias("other")).union(links.select("b", "a"))
     degrees = ends.groupBy("text_id").agg(F.countDistinct("other").alias("n_links"))
     found = copies.join(classes(links), "text_id", "left").join(degrees, "text_id", "left").select(
