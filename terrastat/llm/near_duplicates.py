@@ -132,8 +132,9 @@ def _overlaps(rows: np.ndarray, columns: np.ndarray, found: list[np.ndarray]) ->
 
 
 def link(found: list[np.ndarray], labelled: np.ndarray, forest: Forest,
-         side: np.ndarray | None = None) -> list[tuple[int, int, float]]:
-    """Verified links that span the similar texts below one node of a tree.
+         side: np.ndarray | None = None) -> list[tuple[int, int, float, int]]:
+    """Verified links that span the similar texts below one node of a tree: two texts, their
+    similarity, and the first text that is linked to them, directly or through others.
 
     ``found`` holds shingles and ``labelled`` the label of each text. With ``side``, only texts of
     different sides are compared.
@@ -163,7 +164,7 @@ def link(found: list[np.ndarray], labelled: np.ndarray, forest: Forest,
                 for i, j in zip(*np.nonzero(near), strict=True):
                     if rows[i] != node[j] and sets.join(int(rows[i]), int(node[j])):
                         links.append((int(rows[i]), int(node[j]), float(alike[i, j])))
-    return links
+    return [(*found_link, sets.root(found_link[0])) for found_link in links]
 
 
 def _nodes(texts: DataFrame, forest: Forest) -> DataFrame:
@@ -187,7 +188,7 @@ def _nodes(texts: DataFrame, forest: Forest) -> DataFrame:
 
 
 def find_links(texts: DataFrame, prints: DataFrame, forest: Forest) -> DataFrame:
-    """``a``, ``b`` and ``similarity`` of links that span all groups of similar texts.
+    """``a``, ``b``, ``similarity`` and ``root`` of links that span all groups of similar texts.
 
     ``texts`` has labels alone; shingles, the bulk of the data, are fetched from ``prints`` once.
     """
@@ -203,21 +204,30 @@ def find_links(texts: DataFrame, prints: DataFrame, forest: Forest) -> DataFrame
         own = rows["own"].to_numpy()
         ids = rows["text_id"].to_numpy()
         made = link(found, labelled, forest, own if own.min() != own.max() else None)
-        return pd.DataFrame([(ids[a], ids[b], s) for a, b, s in made], columns=["a", "b", "similarity"])
+        return pd.DataFrame([(ids[a], ids[b], s, ids[root]) for a, b, s, root in made],
+                            columns=["a", "b", "similarity", "root"])
 
-    return gathered.groupBy("tree", "node", "pair").applyInPandas(compare, "a long, b long, similarity double")
+    return gathered.groupBy("tree", "node", "pair").applyInPandas(
+        compare, "a long, b long, similarity double, root long")
 
 
 def classes(links: DataFrame) -> DataFrame:
-    """``text_id`` and the smallest id (``class_id``) of each connected component of links."""
-    both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(links.select("b", "a")).distinct().checkpoint()
+    """``text_id`` and the smallest id (``class_id``) of each connected component of links.
+
+    Texts of one node hang on its root, so few steps are needed: each hands the smallest class on to
+    the neighbours and then takes over the class of that class.
+    """
+    stars = links.select(F.explode(F.array("a", "b")).alias("u"), F.col("root").alias("v"))
+    both = stars.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))))
+                        .alias("e")).select("e.*").distinct().checkpoint()
     state = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("c")).checkpoint()
     while True:
-        seen = both.join(state.select(F.col("u").alias("v"), F.col("c").alias("near")), "v")
-        lower = seen.groupBy("u").agg(F.min("near").alias("near"))
-        stepped = state.join(lower, "u").select("u", "c", F.least("c", "near").alias("low"))
+        near = (both.join(state.select(F.col("u").alias("v"), F.col("c").alias("near")), "v")
+                .select("u", "near", F.lit(None).cast("long").alias("c")))
+        own = state.select("u", F.col("c").alias("near"), "c")
+        lower = near.union(own).groupBy("u").agg(F.min("near").alias("low"), F.min("c").alias("c"))
         above = state.select(F.col("u").alias("low"), F.col("c").alias("top"))
-        new = stepped.join(above, "low").select("u", "c", F.least("low", "top").alias("next")).checkpoint()
+        new = lower.join(above, "low").select("u", "c", F.least("low", "top").alias("next")).checkpoint()
         state = new.select("u", F.col("next").alias("c"))
         if new.where("next < c").isEmpty():
             return state.select(F.col("u").alias("text_id"), F.col("c").alias("class_id"))
