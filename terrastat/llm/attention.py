@@ -135,7 +135,7 @@ def train(texts: list[np.ndarray], vocabulary: int, steps: int = 500, seed: int
     for step in range(1, steps + 1):
         first = draw.integers(0, max(1, len(ids) - SCORED), 96)
         place = first[:, None] + np.arange(-CONTEXT, 0) + SCORED - 1
-        read = joined[np.maximum(place + CONTEXT + 1, 0)]
+        read = joined[np.clip(place + CONTEXT + 1, 0, len(joined) - 1)]
         read[place < text_start[np.minimum(first, len(ids) - 1)][:, None] - 1] = padding
         aim = np.minimum(first[:, None] + np.arange(SCORED), len(ids) - 1)
         grads = _gradients(w, read, classes[ids[aim]], lag, future, padding)
