@@ -126,35 +126,17 @@ def union_series(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def normalize_period_keys(period: str = "period", category: str = "category") -> Column:
-    """Period text as a comparable key.
-
-    ``15min`` periods become ``yyyy-MM-dd HH:mm:ss`` (``T`` and ``Z`` removed,
-    fractions dropped), kept as they are when they do not parse; other
-    categories keep the date part; null becomes ``""``.
-    """
-    p = F.col(period)
-    text = F.regexp_replace(F.regexp_replace(p, "T", " "), "Z", "")
-    parsed = F.coalesce(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")),
-                        F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSS")),
-                        F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
-    quarter = F.coalesce(F.date_format(parsed, "yyyy-MM-dd HH:mm:ss"), text)
-    day = F.when(p.contains("T"), F.substring_index(p, "T", 1)).otherwise(F.substring(p, 1, 10))
-    return F.when(p.isNull() | (p == ""), F.lit("")) \
-        .when(F.col(category) == "15min", quarter).otherwise(day)
-
-
 def scan_incremental(df: DataFrame, candidates: Sequence[str], as_of: str, days: int = 10,
                      full: bool = False) -> DataFrame:
     """Rows changed at or after midnight of ``as_of - days``.
 
     The change column is the first of ``candidates`` present in the schema;
     with none present, or in full mode, every row is kept. The bound is a
-    literal, so the filter reaches the Parquet scan.
+    wall-clock literal, so the filter reaches the Parquet scan.
     """
     present = [c for c in candidates if c in df.columns]
     if full or not present:
         return df
     column = present[0]
-    since = dt.datetime.combine(dt.date.fromisoformat(as_of) - dt.timedelta(days=days), dt.time())
-    return df.where(F.col(f"`{column}`") >= F.lit(since).cast(df.schema[column].dataType))
+    since = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
+    return df.where(F.col(f"`{column}`") >= F.lit(f"{since} 00:00:00").cast(df.schema[column].dataType))

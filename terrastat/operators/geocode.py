@@ -18,12 +18,6 @@ from pyspark.sql import functions as F
 
 from terrastat.functions.numbers import strip_text
 
-# Crossings the street graph places wrongly, with their known position (lat, lon).
-CROSSING_OVERRIDES = [
-    ("Roschegasse # Pantucekgasse", 48.15311392, 16.45424858),
-    ("Pantucekgasse # Roschegasse", 48.15311392, 16.45424858),
-]
-
 # Suffix that turns a place into a full postal address for the gazetteer.
 CITY_SUFFIX = ", Wien, Österreich"
 # Longest n-gram used to index street names.
@@ -44,10 +38,6 @@ def geocode_stops(places: DataFrame, stops: DataFrame, address: str = "address")
     return distinct.join(stops, "stop_key").select(address, "lat", "lon")
 
 
-def crossing_overrides(spark) -> DataFrame:
-    return spark.createDataFrame(CROSSING_OVERRIDES, "address string, lat double, lon double")
-
-
 def _ngrams(text: Column, n: int) -> Column:
     """All substrings of length ``n`` (none if the text is shorter)."""
     return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(0))),
@@ -114,6 +104,12 @@ def geocode_cached(places: DataFrame, cache: DataFrame, gazetteer: DataFrame,
     coordinates. ``located`` is ``(address, full_address, lat, lon)`` for every
     distinct place, ``full_address`` null unless it was found.
     """
+    # Of an address known twice, one position counts.
+    gazetteer = gazetteer.where("lat is not null and lon is not null").groupBy("full_address") \
+        .agg(F.min(F.struct("lat", "lon")).alias("_p")).select("full_address", "_p.lat", "_p.lon")
+    cache = cache.groupBy("full_address").agg(
+        F.min_by(F.struct("lat", "lon"), F.struct(F.col("lat").isNull(), "lat", "lon")).alias("_p")) \
+        .select("full_address", "_p.lat", "_p.lon")
     wanted = places.select(address).where(F.col(address).isNotNull()).distinct() \
         .withColumn("full_address", F.concat(F.col(address), F.lit(CITY_SUFFIX)))
     uncached = wanted.select("full_address").distinct().join(cache.select("full_address"),

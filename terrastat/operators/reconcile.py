@@ -162,11 +162,9 @@ def mirror_snapshot(target: DataFrame, source: DataFrame, key: str, version: str
 
     New ids are inserted; ids whose ``version`` differs at second precision are
     replaced (even by an older version); ids absent from the snapshot are
-    deleted; unchanged ids keep their stored row. An empty snapshot changes
-    nothing, since it signals a failed delivery rather than an empty registry.
+    deleted; unchanged ids keep their stored row. An empty snapshot deletes all
+    ids: whether a delivery failed shows in its raw rows, which callers check.
     """
-    if source.isEmpty():
-        return target
     t = _prefixed(target, _T).withColumn("_in_t", F.lit(True))
     joined = source.join(t, source[key] == t[f"{_T}{key}"], "left_outer")
     same = F.col("_in_t").isNotNull() & F.date_trunc("second", F.col(version)).eqNullSafe(

@@ -18,7 +18,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrastat.functions.numbers import strip_text
@@ -108,19 +108,11 @@ def resolve_author(messages: DataFrame, profiles: DataFrame, users: DataFrame,
         .drop("email", "_email")
 
 
-def next_publishable(messages: DataFrame, published: DataFrame, recent: int = 100,
+def next_publishable(messages: DataFrame, published: DataFrame,
                      per: Sequence[str] = ("channel",)) -> DataFrame:
-    """Per channel, the earliest (numeric ``ts``) of the ``recent`` newest messages that
-    has an id, text and user, is approved and is not published yet.
-
-    The newest-``recent`` cut is a ranked window with a limit, which Spark
-    evaluates as a per-task top-k before the shuffle, so a busy channel does
-    not sort all its history in one task.
-    """
-    newest = Window.partitionBy(*per).orderBy(F.col("ts").cast("double").desc(), F.col("ts"))
-    window = messages.withColumn("_rank", F.row_number().over(newest)) \
-        .where(F.col("_rank") <= recent).drop("_rank")
-    candidates = window.withColumn("body", assemble_message_text()) \
+    """Per channel, the earliest message (numeric ``ts``) that has an id, text and
+    user, is approved and is not published yet, however old it is."""
+    candidates = messages.withColumn("body", assemble_message_text()) \
         .where(F.col("ts").isNotNull() & (F.col("body") != "") & F.col("user").isNotNull()) \
         .where(is_approved()) \
         .join(published.select(F.col("slack_message_id").alias("ts")), "ts", "left_anti")
@@ -130,13 +122,13 @@ def next_publishable(messages: DataFrame, published: DataFrame, recent: int = 10
 
 
 def news_publication(messages: DataFrame, stored: DataFrame, profiles: DataFrame,
-                     users: DataFrame, recent: int = 100) -> DataFrame:
+                     users: DataFrame) -> DataFrame:
     """Next state of the news table with one new published item per channel.
 
     ``messages``: ``channel, ts, user, text, attachments, reactions``;
     ``stored``: ``slack_message_id, status, author, sites, translations``.
     """
-    chosen = next_publishable(messages, stored, recent)
+    chosen = next_publishable(messages, stored)
     items = resolve_author(chosen, profiles, users).select(
         F.col("ts").alias("slack_message_id"), F.lit("published").alias("status"), "author",
         target_sites().alias("sites"),
@@ -155,30 +147,22 @@ KEPT_KEYS = ("key", "link")
 Translator = Callable[[str, str], str]
 
 
-MAX_LANGUAGES = 1000
-
-
 def find_missing_translations(records: DataFrame, languages: DataFrame) -> DataFrame:
     """``(id, language, base)``: languages a record has no translation for (case
     ignored); ``base`` is its first translation (JSON text). Records without
     any translation are skipped. ``records``: ``id``, ``translations``
     (array of JSON objects as text); ``languages``: ``code``.
 
-    The language list is a dimension of a few codes; it is read once (and
-    refused above ``MAX_LANGUAGES``) and each record compares against it as
-    an array, so no join multiplies the records.
+    Each record compares against the array of all codes, a scalar subquery, so
+    no join multiplies the records.
     """
-    codes = sorted({r[0] for r in languages.select(F.lower("code")).distinct()
-                    .limit(MAX_LANGUAGES + 1).collect() if r[0] is not None})
-    if len(codes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    wanted = languages.agg(F.array_sort(F.collect_set(F.lower("code")))).scalar()
     have = records.where(F.size("translations") > 0).select(
         "id", F.get(F.col("translations"), 0).alias("base"),
         F.transform("translations", lambda t: F.lower(F.get_json_object(t, "$.languages_code")))
         .alias("_have"))
-    wanted = F.array(*[F.lit(c) for c in codes]) if codes else F.array().cast("array<string>")
-    return have.select("id", "base", F.explode(F.array_except(wanted, F.col("_have")))
-                       .alias("language")).select("id", "language", "base")
+    return have.withColumn("_wanted", wanted).select(
+        "id", "base", F.explode(F.array_except("_wanted", "_have")).alias("language")).select("id", "language", "base")
 
 
 def translatable_fields(base: str = "base", table: str | None = None) -> Column:

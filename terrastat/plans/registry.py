@@ -65,9 +65,8 @@ def unit_additions_by_state_month(solar: DataFrame, storage: DataFrame,
                     .select(sid.alias("id"), "bundesland",
                             parse_iso_or_dmy_date("inbetriebnahmedatum").alias("date"),
                             clean_double("nettonennleistung").alias("power"))
-                    .where(F.col("date").isNotNull())
                     .groupBy("id")
-                    .agg(F.min_by("bundesland", F.struct(F.col("bundesland").isNull(), "date"))
+                    .agg(F.min_by("bundesland", F.struct(F.col("bundesland").isNull(), F.col("date").isNull(), "date"))
                          .alias("federal_state"),
                          F.min("date").alias("date"), F.max("power").alias("power")))
     wind_rows = wind.where(sid.isNotNull()).select(

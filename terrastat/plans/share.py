@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrastat.functions.dates import local_date
@@ -54,12 +54,17 @@ def quarter_hour_totals(readings: DataFrame,
         F.sum(mw).alias("total"))
 
 
+def utc_text(instant: str) -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session's time zone."""
+    return F.expr(f"cast(timestampadd(SECOND, unix_timestamp({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00') as string)")
+
+
 def renewable_share_series(readings: DataFrame, tz: str = TZ,
                            renewable_types: Sequence[str] = RENEWABLE_TYPES) -> DataFrame:
     """Share rows at every grain, one per (period, country, category)."""
     qh = quarter_hour_totals(readings, renewable_types)
     fifteen = qh.select(
-        F.date_format("reading_ts", "yyyy-MM-dd HH:mm:ss").alias("period"), "country",
+        utc_text("reading_ts").alias("period"), "country",
         F.lit("15min").alias("category"), _share("renewable", "total").alias("value"))
     daily = qh.groupBy("country", local_date("reading_ts", tz).alias("day")).agg(
         F.sum("renewable").alias("renewable"), F.sum("total").alias("total")) \

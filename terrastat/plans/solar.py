@@ -4,8 +4,6 @@ monthly net additions and the regional solar potential time series.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from terrastat.functions.codes import (SOLAR_TYPE, UNIT_STATUS, clean_flag, clea
 from terrastat.functions.dates import month_start, parse_iso_date
 from terrastat.functions.numbers import (clean_double, exact, parse_decimal, round_half_even,
                                          share_percent, strip_text)
+from terrastat.operators.conform import scan_incremental
 from terrastat.operators.reconcile import upsert_overwrite
 from terrastat.operators.regions import build_region_keys, join_code_hierarchy
 from terrastat.operators.reshape import with_month_spine
@@ -147,11 +146,9 @@ def changed_since(units: DataFrame, as_of: str, days: int = 10,
                   column: str = "datum_letzte_aktualisierung") -> DataFrame:
     """Delivery rows changed at or after midnight of ``as_of - days`` (no upper bound).
 
-    The bound is a literal, so it is pushed into the Parquet scan.
+    The bound is a wall-clock literal, so it is pushed into the Parquet scan.
     """
-    since = dt.datetime.combine(dt.date.fromisoformat(as_of) - dt.timedelta(days=days),
-                                dt.time())
-    return units.where(F.col(column) >= F.lit(since).cast(units.schema[column].dataType))
+    return scan_incremental(units, [column], as_of, days)
 
 
 def solar_incremental_window(units: DataFrame, as_of: str, days: int = 10) -> DataFrame:

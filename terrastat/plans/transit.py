@@ -21,7 +21,7 @@ from terrastat.functions.dates import parse_instant
 from terrastat.functions.numbers import DECIMAL_TEXT, strip_text
 from terrastat.functions.places import (CROSSING, CROSSING_INFERRED, SQUARE, STOP,
                                         STREET_NUMBER, classify_place)
-from terrastat.operators.geocode import (crossing_overrides, geocode_cached, geocode_crossings,
+from terrastat.operators.geocode import (geocode_cached, geocode_crossings,
                                          geocode_stops)
 from terrastat.operators.ordering import global_row_number
 from terrastat.operators.spatial import join_point_in_polygon
@@ -296,12 +296,12 @@ def incident_locations(infos: DataFrame) -> DataFrame:
 
 def locate_places(places: DataFrame, stops: DataFrame, districts: DataFrame,
                   edges: DataFrame | None = None, nodes: DataFrame | None = None,
-                  cache: DataFrame | None = None, gazetteer: DataFrame | None = None
-                  ) -> tuple[DataFrame, DataFrame | None]:
+                  cache: DataFrame | None = None, gazetteer: DataFrame | None = None,
+                  corrections: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """Coordinates, full address and district per distinct ``(address, address_category)``.
 
-    Stops use the stop gazetteer; crossings a manual override, else the street
-    graph (if given); house numbers and squares the cache and address
+    Stops use the stop gazetteer; crossings the given ``corrections``
+    (``address, lat, lon``), else the street graph (if given); house numbers and squares the cache and address
     gazetteer (if given); bare streets stay unlocated. Returns the located
     places and the new address cache (None without a gazetteer).
     """
@@ -314,7 +314,9 @@ def locate_places(places: DataFrame, stops: DataFrame, districts: DataFrame,
                 F.lit(None).cast("string").alias("address_full"))
     crossing_cats = [CROSSING, CROSSING_INFERRED]
     crossing_places = distinct.where(cat.isin(*crossing_cats))
-    overrides = crossing_places.join(crossing_overrides(spark), "address")
+    if corrections is None:
+        corrections = spark.createDataFrame([], "address string, lat double, lon double")
+    overrides = crossing_places.join(corrections, "address")
     found = [hits, overrides.select("address", "address_category", "lat", "lon",
                                     F.lit(None).cast("string").alias("address_full"))]
     if edges is not None and nodes is not None:

@@ -7,7 +7,7 @@ WITH l AS (
 d AS (
   SELECT area, (reading_ts AT TIME ZONE 'Europe/Vienna')::DATE AS day,
          sum(coalesce(mw, 0)::DECIMAL(30,8)) * 0.00000025 AS e,
-         count(DISTINCT CASE WHEN mw IS NOT NULL THEN reading_ts END)::BIGINT AS readings
+         count(*)::BIGINT AS readings
   FROM l GROUP BY 1, 2),
 b AS (SELECT area, min(day) AS lo, max(day) AS hi FROM d GROUP BY 1),
 s AS (SELECT area, hi, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS day FROM b),

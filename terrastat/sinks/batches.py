@@ -35,7 +35,7 @@ def _send_with_retries(send: Callable[[pd.DataFrame], int], batch: pd.DataFrame,
         try:
             code, error = int(send(batch)), None
         except Exception as exc:  # the receiver's own failures count as temporary
-            code, error = None, f"{type(exc).__name__}: {exc}"[:500]
+            code, error = None, f"{type(exc).__name__}: {exc}"
         if code in OK_CODES:
             return attempt, "sent", code, None
         if code is not None and code not in TEMPORARY_CODES:

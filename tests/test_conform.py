@@ -46,16 +46,6 @@ def test_select_series_and_union(spark):
     assert u.count() == 4 and u.columns == ["geo", "nrg_bal"]
 
 
-def test_period_keys(spark):
-    df = spark.createDataFrame([("2025-02-02T13:48:23.000Z", "15min"), ("2025-02-02 13:45:00", "15min"),
-                                ("garbage", "15min"), ("2025-02-02T00:00:00", "day"),
-                                ("2025-02-02", "week"), (None, "day")],
-                               "period string, category string")
-    keys = [r.k for r in df.select(cf.normalize_period_keys().alias("k")).collect()]
-    assert keys == ["2025-02-02 13:48:23", "2025-02-02 13:45:00", "garbage", "2025-02-02",
-                    "2025-02-02", ""]
-
-
 def test_replace_table_keeps_earlier_snapshots(spark, tmp_path):
     table = str(tmp_path / "co2")
     assert replace_table(spark, spark.createDataFrame([(1,)], "year int"), table) == 0

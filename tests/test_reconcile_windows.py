@@ -54,7 +54,7 @@ def test_mirror_snapshot_version_rules(spark):
     assert out == {"same": 1, "older": 2, "new": 2}
     acts = dict(_rows(rc.mirror_changes(target, source, "id", "last_update"), "id", "action"))
     assert acts == {"same": "unchanged", "older": "update", "new": "insert", "gone": "delete"}
-    assert_same(rc.mirror_snapshot(target, source.limit(0), "id", "last_update"), target.toPandas())
+    assert rc.mirror_snapshot(target, source.limit(0), "id", "last_update").isEmpty()
 
 
 def test_insert_missing_and_replace_matching(spark):
