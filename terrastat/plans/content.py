@@ -26,55 +26,71 @@ from terrastat.operators.reconcile import insert_missing, upsert_overwrite
 
 # --- message text and markup ---------------------------------------------------
 
-# A trailing "Sent using ..." signature (an assistant's name or a user mention), any case.
-SIGNATURE = r"(?i)\*?Sent using\*?\s+(?:Claude|<@[UW][A-Za-z0-9]+>)\*?\s*$"
 ATTACHMENT_FIELDS = ("text", "fallback", "pretext")
-
-# Chat markup to HTML, applied in this order (pattern, replacement).
-MARKUP_RULES = [
-    (r"<@([UW][A-Za-z0-9]+)>", "<span>@$1</span>"),
-    (r"(?i)<!channel>", "<span>@channel</span>"),
-    (r"(?i)<!here>", "<span>@here</span>"),
-    (r"<#([CW][A-Za-z0-9]+)\|([^>]+)>", '<a href="#">$2</a>'),
-    (r"<(https?://[^|]+)\|([^>]+)>", '<a href="$1">$2</a>'),
-    (r"<(https?://[^>]+)>", '<a href="$1">$1</a>'),
-    (r"\*(.*?)\*", "<strong>$1</strong>"),
-    (r"_(.*?)_", "<em>$1</em>"),
-    (r"~(.*?)~", "<del>$1</del>"),
-]
+# Marks around emphasised text and the HTML element each stands for.
+EMPHASIS = {"*": "strong", "_": "em", "~": "del"}
 # Reactions that route a message to one site.
 GERMANY_FLAGS = ["de", "flag-de"]
 AUSTRIA_FLAGS = ["at", "flag-at"]
 APPROVAL = "+1"
 
 
-def _strip_signature(c: Column) -> Column:
-    return strip_text(F.regexp_replace(F.coalesce(c, F.lit("")), SIGNATURE, ""))
+def assemble_message_text(text: str = "text", attachments: str = "attachments",
+                          signature: str | None = None) -> Column:
+    """Body, then each attachment's text, fallback and pretext, without blank ones,
+    joined with newlines ('' if nothing is left).
 
+    ``signature`` is a regular expression of what a chat client adds to the end of
+    a text; it is cut off each part.
+    """
+    def part(c: Column) -> Column:
+        c = F.coalesce(c, F.lit(""))
+        return strip_text(F.regexp_replace(c, f"(?:{signature})\\s*$", "") if signature else c)
 
-def assemble_message_text(text: str = "text", attachments: str = "attachments") -> Column:
-    """Body, then each attachment's text, fallback and pretext, without signatures
-    and blanks, joined with newlines ('' if nothing is left)."""
     att = F.coalesce(F.col(attachments), F.array())
-    parts = F.concat(F.array(_strip_signature(F.col(text))),
+    parts = F.concat(F.array(part(F.col(text))),
                      F.flatten(F.transform(att, lambda a: F.array(
-                         *[_strip_signature(a[f]) for f in ATTACHMENT_FIELDS]))))
+                         *[part(a[f]) for f in ATTACHMENT_FIELDS]))))
     return F.array_join(F.filter(parts, lambda p: p != ""), "\n")
 
 
 def unescape_html(c: Column) -> Column:
-    """HTML entities to characters (``&apos;`` included), on the JVM."""
-    fixed = F.regexp_replace(c, "&apos;", "'")
+    """HTML entities to characters (``&apos;`` included), on the JVM. Angle brackets
+    stay escaped, so no text turns into an element."""
+    fixed = F.regexp_replace(F.regexp_replace(c, "&apos;", "'"), "&(lt|gt);", "&amp;$1;")
     return F.call_function("reflect", F.lit("org.apache.commons.text.StringEscapeUtils"),
                            F.lit("unescapeHtml4"), fixed)
 
 
+def _reference(inside: Column) -> Column:
+    """HTML of what chat markup puts in angle brackets: a kind mark, a target and,
+    after a bar, a label."""
+    target = F.substring_index(inside, "|", 1)
+    name = F.substring(target, 2, 1 << 30)
+    label = F.nullif(F.substring(inside, F.length(target) + 2, F.length(inside)), F.lit(""))
+    kind = F.substring(inside, 1, 1)
+    return (F.when(kind == "@", F.concat(F.lit("<span>@"), F.coalesce(label, name), F.lit("</span>")))
+            .when(kind == "!", F.concat(F.lit("<span>@"), F.coalesce(label, F.lower(name)), F.lit("</span>")))
+            .when(kind == "#", F.concat(F.lit('<a href="#">'), F.coalesce(label, name), F.lit("</a>")))
+            .when(target.rlike("^(https?|mailto):"),
+                  F.concat(F.lit('<a href="'), F.replace(target, F.lit('"'), F.lit("%22")), F.lit('">'),
+                           F.coalesce(label, target), F.lit("</a>")))
+            .otherwise(F.concat(F.lit("&lt;"), inside, F.lit("&gt;"))))
+
+
 def render_html(c: Column) -> Column:
-    """Chat markup to HTML. Emphasis runs after links, so a URL holding underscores
-    gets ``<em>`` inside it; the text is not sanitised."""
-    out = unescape_html(c)
-    for pattern, replacement in MARKUP_RULES:
-        out = F.regexp_replace(out, pattern, replacement)
+    """Chat markup to HTML.
+
+    The markup escapes angle brackets in texts, so those left enclose references:
+    split there, every second piece is one. Marks of emphasis count only at the
+    edges of words, which leaves addresses and names with underscores alone.
+    """
+    pieces = F.split(c, "[<>]")
+    out = F.array_join(F.transform(pieces, lambda piece, at: F.when(at % 2 == 1, _reference(unescape_html(piece)))
+                                   .otherwise(unescape_html(piece))), "")
+    for mark, element in EMPHASIS.items():
+        out = F.regexp_replace(out, rf"(?<![\p{{L}}\p{{N}}/])[{mark}](?=\S)([^{mark}\n]*)(?<=\S)[{mark}](?![\p{{L}}\p{{N}}/])",
+                               f"<{element}>$1</{element}>")
     return out
 
 
@@ -109,10 +125,10 @@ def resolve_author(messages: DataFrame, profiles: DataFrame, users: DataFrame,
 
 
 def next_publishable(messages: DataFrame, published: DataFrame,
-                     per: Sequence[str] = ("channel",)) -> DataFrame:
+                     per: Sequence[str] = ("channel",), signature: str | None = None) -> DataFrame:
     """Per channel, the earliest message (numeric ``ts``) that has an id, text and
     user, is approved and is not published yet, however old it is."""
-    candidates = messages.withColumn("body", assemble_message_text()) \
+    candidates = messages.withColumn("body", assemble_message_text(signature=signature)) \
         .where(F.col("ts").isNotNull() & (F.col("body") != "") & F.col("user").isNotNull()) \
         .where(is_approved()) \
         .join(published.select(F.col("slack_message_id").alias("ts")), "ts", "left_anti")
@@ -122,13 +138,13 @@ def next_publishable(messages: DataFrame, published: DataFrame,
 
 
 def news_publication(messages: DataFrame, stored: DataFrame, profiles: DataFrame,
-                     users: DataFrame) -> DataFrame:
+                     users: DataFrame, signature: str | None = None) -> DataFrame:
     """Next state of the news table with one new published item per channel.
 
     ``messages``: ``channel, ts, user, text, attachments, reactions``;
     ``stored``: ``slack_message_id, status, author, sites, translations``.
     """
-    chosen = next_publishable(messages, stored)
+    chosen = next_publishable(messages, stored, signature=signature)
     items = resolve_author(chosen, profiles, users).select(
         F.col("ts").alias("slack_message_id"), F.lit("published").alias("status"), "author",
         target_sites().alias("sites"),

@@ -27,11 +27,19 @@ def test_markup_rendering_in_rule_order(spark):
                    "<del>gone</del> 'q' <a href=\"#\">news</a>")
 
 
+def test_render_html_leaves_addresses_and_escaped_elements_alone(spark):
+    df = spark.createDataFrame(
+        [("<https://a.org/_x_/b_c_d> snake_case_name &lt;script&gt; 2*3*4 <mailto:a@b.org|*mail*>",)], "t string")
+    assert df.select(ct.render_html(F.col("t")).alias("h")).first().h == (
+        '<a href="https://a.org/_x_/b_c_d">https://a.org/_x_/b_c_d</a> snake_case_name '
+        '&lt;script&gt; 2*3*4 <a href="mailto:a@b.org"><strong>mail</strong></a>')
+
+
 def test_message_text_signatures_and_attachments(spark):
     df = spark.createDataFrame([
         ("c", "1", "u", "Body text\n*Sent using* <@U9>", [("att", None, "  "), (None, "fb", "pre")],
          [])], MSG)
-    assert df.select(ct.assemble_message_text().alias("t")).first().t == "Body text\natt\nfb\npre"
+    assert df.select(ct.assemble_message_text(signature=r"\*Sent using\* <@\w+>").alias("t")).first().t == "Body text\natt\nfb\npre"
 
 
 def test_sites_and_approval(spark):

@@ -9,9 +9,9 @@ from terrastat.functions.places import classify_place
 from terrastat.operators.geocode import geocode_cached, geocode_crossings
 
 
-def _classify(spark, texts):
+def _classify(spark, texts, **options):
     df = spark.createDataFrame([(t,) for t in texts], "d string")
-    return [tuple(r) for r in df.select(classify_place("d").alias("p")).select("p.*").collect()]
+    return [tuple(r) for r in df.select(classify_place("d", **options).alias("p")).select("p.*").collect()]
 
 
 def test_place_categories(spark):
@@ -24,7 +24,10 @@ def test_place_categories(spark):
         "im Bereich Sonnstraße # Kirchgasse ist die Linie 5 unterbrochen.",
         "im Bereich Sonnweg # Richtung Zentrum. Kurzführung.",
         "in der Feldweg Richtung Zentrum. Kurzführung.",
-        "im Bereich Hormayergasse 3. Kurzführung.",
+        "Wegen eines Falschparkers am Ahornplatz bleibt die Linie 31 unterbrochen.",
+        "Wegen eines Falschparkers in LindGasse. Kurzführung.",
+        "Wegen Bauarbeiten in Kürze am Dr.-Holz-Ring 12a kein Betrieb.",
+        "im Bereich Platz der Linden Fahrtrichtung Markt. Kurzführung.",
         "Fahrtbehinderung. Bitte Durchsagen beachten.",
         None,
     ])
@@ -36,13 +39,29 @@ def test_place_categories(spark):
         ("Sonnstraße # Kirchgasse", "kreuzung_2"),
         ("Sonnstraße # Kirchgasse", "kreuzung"),
         ("Sonnweg", "nur_strasse_ohne_nr"),
-        (None, None),
-        ("Hormayrgasse 3", "strasse_hausnummer"),
+        ("Feldweg", "nur_strasse_ohne_nr"),
+        ("Ahornplatz", "platz"),
+        ("LindGasse", "nur_strasse_ohne_nr"),
+        ("Dr.-Holz-Ring 12a", "strasse_hausnummer"),
+        ("Platz der Linden", "nur_strasse_ohne_nr"),
         (None, None),
         (None, None),
     ]
 
 
+def test_spellings_are_put_right(spark):
+    assert _classify(spark, ["im Bereich Lintgasse 3. Kurzführung."], spellings=[("Lintgasse", "Lindgasse")]) \
+        == [("Lindgasse 3", "strasse_hausnummer")]
+
+
+def test_every_text_form_of_the_messages(spark, folder):
+    """No verb, line or direction ends up in an address, and only texts without a place have none."""
+    texts = spark.read.parquet(f"{folder}/traffic_infos.parquet").select("description").distinct()
+    found = texts.select("description", classify_place("description").alias("p")).select("description", "p.*")
+    assert found.where(r"address rlike '(^| )(?!der |des )[a-zäöü]|Linie|Richtung|[.]$'").isEmpty()
+    assert found.where("address is null and description rlike '[Bb]ereich |Falschparkers |^in der '").isEmpty()
+
+
 def test_far_apart_street_words_are_not_a_crossing(spark):
     text = "im Bereich Sonnstraße zwischen dem alten Markt und der neuen Kirchgasse. x"
     (address, category), = _classify(spark, [text])
