@@ -162,8 +162,14 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """What a reader of the training text finds: turns, loss mask and their digests."""
-    return (formatted.select("conv_id", "part", "formatted", "loss")
-            .repartition("conv_id").sortWithinPartitions("conv_id", "part")
-            .mapInArrow(_digest, DIGESTS))
+def conversation_digests(formatted: DataFrame, in_order: bool = False) -> DataFrame:
+    """What a reader of the training text finds: turns, loss mask and their digests.
+
+    ``in_order`` says that the rows come straight from ``format_conversations``, or from one file
+    per task of it, so that the parts of a conversation already follow each other and needn't be
+    shuffled again.
+    """
+    parts = formatted.select("conv_id", "part", "formatted", "loss")
+    if not in_order:
+        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return parts.mapInArrow(_digest, DIGESTS)
