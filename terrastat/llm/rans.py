@@ -44,7 +44,10 @@ def encode(ids: np.ndarray, blocks: int = 1024) -> bytes:
     n = len(ids)
     blocks = max(1, min(blocks, n // 64))
     steps = -(-n // blocks)
-    symbols, codes, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    every = np.bincount(ids)  # ids come from a vocabulary, so there are few
+    symbols = np.flatnonzero(every)
+    counts = every[symbols]
+    codes = (np.cumsum(every > 0) - 1)[ids]
     grid = np.zeros(blocks * steps, np.int64)  # the end is filled up with the first symbol
     grid[:n] = codes
     grid = grid.reshape(blocks, steps)

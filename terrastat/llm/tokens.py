@@ -67,7 +67,9 @@ class WordEncoder:
         """Ids of plain words."""
         if not self.keeps_space:
             words = [word.lower() for word in words]
-        written = [word.encode().decode("latin-1").translate(self.letters) for word in words]
+        blank = chr(self.letters[32])
+        written = [word.replace(" ", blank) if word.isascii()  # letters stand for themselves
+                   else word.encode().decode("latin-1").translate(self.letters) for word in words]
         return [x.ids for x in self.merges.encode_batch_fast(written, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
