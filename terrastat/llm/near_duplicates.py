@@ -1,14 +1,12 @@
 """Near-duplicate texts: a similarity join on word shingles through a MinHash LSH forest.
 
 Texts are sets of five-word shingles. Equal sets form one text with copies. Every tree of the forest
-labels a text with a sequence of min-hashes, and sorting the labels makes a prefix trie. Two texts can
-only be linked under a common prefix; the longer it is, the more alike they are. So the texts below a
-node are compared from the longest common prefixes up: what is linked there needs no comparison
-later, and the prefix is shortened until pairs at the threshold meet in some tree with the target
-recall. Each comparison is an exact Jaccard similarity of whole shingle sets.
-
-Links span the groups of similar texts, so a group of n texts has fewer than n links per tree instead
-of n * n. No link between texts of different groups is left out.
+labels a text with a sequence of min-hashes, which makes a prefix trie. Two texts are compared if they
+share a prefix in some tree; it is as long as pairs at the threshold still meet with the target recall.
+All texts below such a node are compared, by the exact Jaccard similarity of whole shingle sets.
+
+A pair counts in the first tree where it meets. Each node gives a sum per text instead of its pairs, so
+a group of n texts makes at most n rows per tree instead of n * n.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrastat.llm.texts import as_bytes, slices
@@ -69,14 +67,15 @@ def shingles(text: bytes, words: int = 5) -> np.ndarray:
 
 
 def labels(found: np.ndarray, forest: Forest) -> np.ndarray:
-    """Min-hashes by tree and depth."""
-    factor, offset = _multipliers(forest.trees * forest.depth)
+    """Min-hashes by tree and depth, as deep as texts are compared."""
+    factor, offset = (x.reshape(forest.trees, forest.depth)[:, :forest.shortest].ravel()
+                      for x in _multipliers(forest.trees * forest.depth))
     out = np.full(len(factor), 0xFFFFFFFF, np.uint32)
     for start in range(0, len(found), 2048):  # a slice stays in the processor's cache
         some = found[start:start + 2048]
         for k in range(len(factor)):
             out[k] = min(out[k], ((some ^ offset[k]) * factor[k]).min())
-    return out.reshape(forest.trees, forest.depth)
+    return out.reshape(forest.trees, forest.shortest)
 
 
 def _fingerprint(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
@@ -92,89 +91,73 @@ def _fingerprint(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[
             names=["doc_id", "text_key", "shingles", "labels"])
 
 
-class _Sets:
-    """Disjoint sets of rows."""
-
-    def __init__(self, n: int):
-        self.above = list(range(n))
-
-    def root(self, x: int) -> int:
-        while self.above[x] != x:
-            self.above[x] = self.above[self.above[x]]
-            x = self.above[x]
-        return x
-
-    def join(self, a: int, b: int) -> bool:
-        a, b = self.root(a), self.root(b)
-        self.above[max(a, b)] = min(a, b)
-        return a != b
-
-
-def _overlaps(rows: np.ndarray, columns: np.ndarray, found: list[np.ndarray]) -> np.ndarray:
-    """Shingles that texts have in common, by row and column."""
-    if len(rows) * len(columns) == 1:
-        return np.array([[len(np.intersect1d(found[rows[0]], found[columns[0]], assume_unique=True))]])
-    left, right = (np.concatenate([found[x] for x in side]) for side in (rows, columns))
-    shared = np.intersect1d(left, right)
-    out = np.zeros((len(rows), len(columns)), np.float32)
-    for start in range(0, len(shared), 4096):
-        part = shared[start:start + 4096]
-        sides = []
-        for side, every in ((rows, left), (columns, right)):
-            owner = np.repeat(np.arange(len(side)), [len(found[x]) for x in side])
-            at = np.minimum(np.searchsorted(part, every), len(part) - 1)
-            own = part[at] == every
-            matrix = np.zeros((len(side), len(part)), np.float32)
-            matrix[owner[own], at[own]] = 1
-            sides.append(matrix)
-        out += sides[0] @ sides[1].T
+def _overlaps(found: list[np.ndarray], low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Shingles that texts have in common, by row (``low``) and column (``high``)."""
+    owner = np.repeat(np.arange(len(found)), [len(x) for x in found])
+    flat = np.concatenate(found)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
+    starts = np.flatnonzero(np.r_[True, flat[1:] != flat[:-1]])
+    counts = np.diff(np.r_[starts, len(flat)])
+    owner, counts = owner[np.repeat(counts > 1, counts)], counts[counts > 1]
+    ends = np.r_[0, np.cumsum(counts)]
+    out = np.zeros((len(low), len(high)), np.float32)
+    same = low is high
+    for start in range(0, len(counts), 2048):
+        some = counts[start:start + 2048]
+        matrix = np.zeros((len(found), len(some)), np.float32)
+        matrix[owner[ends[start]:ends[start + len(some)]], np.repeat(np.arange(len(some)), some)] = 1
+        rows = matrix[low]
+        out += rows @ (rows if same else matrix[high]).T
     return out
 
 
-def link(found: list[np.ndarray], labelled: np.ndarray, forest: Forest,
-         side: np.ndarray | None = None) -> list[tuple[int, int, float, int]]:
-    """Verified links that span the similar texts below one node of a tree: two texts, their
-    similarity, and the first text that is linked to them, directly or through others.
+def link(found: list[np.ndarray], earlier: np.ndarray, forest: Forest,
+         side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """By text below one node of a tree: the number of its links, and the first text that it is
+    linked to, directly or through others.
 
-    ``found`` holds shingles and ``labelled`` the label of each text. With ``side``, only texts of
-    different sides are compared.
+    ``found`` holds shingles and ``earlier`` the nodes of each text in the trees before; texts that
+    met there are left to those trees. With ``side``, only texts of different sides are compared.
     """
-    sets, links = _Sets(len(found)), []
-    sizes = np.array([len(x) for x in found])
-    order = np.lexsort(labelled.T[::-1])
-    for depth in range(labelled.shape[1], forest.shortest - 1, -1):
-        prefix = labelled[order, :depth]
-        starts = np.flatnonzero(np.r_[True, (prefix[1:] != prefix[:-1]).any(1)])
-        for node in np.split(order, starts[1:]):
-            if len(node) < 2:
-                continue
-            roots = np.array([sets.root(x) for x in node])
-            names, counts = np.unique(roots, return_counts=True)
-            if len(names) < 2:
-                continue
-            main = names[counts.argmax()]
-            rest = node[roots != main]
-            for start in range(0, len(rest), 256):
-                rows = rest[start:start + 256]
-                common = _overlaps(rows, node, found)
-                alike = common / (sizes[rows][:, None] + sizes[node][None, :] - common)
-                near = alike >= forest.similarity - 1e-6
-                if side is not None:
-                    near &= side[rows][:, None] != side[node][None, :]
-                for i, j in zip(*np.nonzero(near), strict=True):
-                    if rows[i] != node[j] and sets.join(int(rows[i]), int(node[j])):
-                        links.append((int(rows[i]), int(node[j]), float(alike[i, j])))
-    return [(*found_link, sets.root(found_link[0])) for found_link in links]
+    low = high = np.arange(len(found))
+    if side is not None:
+        low, high = np.flatnonzero(~side), np.flatnonzero(side)
+    fresh = np.ones((len(low), len(high)), bool)
+    for nodes in earlier.T:
+        fresh &= nodes[low][:, None] != nodes[high][None, :]
+    if side is None:
+        np.fill_diagonal(fresh, False)
+    near = np.zeros((len(found), len(found)), bool)
+    if fresh.any():
+        sizes = np.array([len(x) for x in found])
+        common = _overlaps(found, low, high)
+        for at, row in enumerate(low):
+            alike = common[at] / (sizes[row] + sizes[high] - common[at])
+            near[row, high] = fresh[at] & (alike >= forest.similarity - 1e-6)
+        if side is not None:
+            near |= near.T
+    first, free = np.arange(len(found)), np.ones(len(found), bool)
+    for start in range(len(found)):
+        reached = np.array([start]) if free[start] else []
+        while len(reached):
+            first[reached], free[reached] = start, False
+            reached = np.flatnonzero(near[reached].any(0) & free)
+    return near.sum(1), first
+
+
+def _by_tree(forest: Forest) -> Column:
+    """The node of a text in every tree, from its ``labels``."""
+    width = 4 * forest.shortest
+    return F.array(*(F.xxhash64(F.expr(f"substring(labels, {1 + tree * width}, {width})")) for tree in range(forest.trees)))
 
 
 def _nodes(texts: DataFrame, forest: Forest) -> DataFrame:
-    """``text_id``, ``tree``, ``node``, ``part`` and ``halves`` of every text that shares its shortest prefix.
+    """``text_id``, ``tree``, ``node`` and the blocks ``own``, ``low`` and ``high`` of texts that share a node.
 
     Where several trees put the same texts together, one of them is enough.
     """
-    width, bits = 4 * forest.depth, 4 * forest.shortest
-    members = texts.select("text_id", "text_key", F.posexplode(F.array(*(
-        F.xxhash64(F.expr(f"substring(labels, {1 + tree * width}, {bits})")) for tree in range(forest.trees)))).alias("tree", "node"))
+    members = texts.select("text_id", "text_key", F.posexplode(_by_tree(forest)).alias("tree", "node"))
     groups = (members.groupBy("tree", "node")
               .agg(F.count("*").alias("n"), F.sum(F.xxhash64("text_id").cast("decimal(38,0)")).alias("who"))
               .where("n > 1").groupBy("n", "who").agg(F.min(F.struct("tree", "node")).alias("own"))
@@ -182,33 +165,34 @@ def _nodes(texts: DataFrame, forest: Forest) -> DataFrame:
     placed = members.join(groups, ["tree", "node"]).withColumn(
         "own", F.pmod(F.xxhash64("text_id", F.lit(3)), F.col("parts")).cast("int"))
     # Of a split node, every pair of blocks meets once.
-    return placed.select("text_id", "text_key", "tree", "node", "own", F.explode(
+    return placed.select("text_id", "text_key", "tree", "node", "own", F.inline(
         F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
-            F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))).alias("pair"))
+            F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))))
 
 
 def find_links(texts: DataFrame, prints: DataFrame, forest: Forest) -> DataFrame:
-    """``a``, ``b``, ``similarity`` and ``root`` of links that span all groups of similar texts.
+    """``text_id``, ``n_links`` and ``root`` of linked texts by node: how many links a text has there,
+    and the smallest text that it is linked to, directly or through others.
 
     ``texts`` has labels alone; shingles, the bulk of the data, are fetched from ``prints`` once.
     """
     sets = prints.select(F.col("doc_id").alias("text_id"), "text_key", "shingles", "labels")
     gathered = _nodes(texts, forest).join(sets, ["text_id", "text_key"]).select(
-        "tree", "node", "pair", "own", "text_id", "shingles",
-        F.expr(f"substring(labels, 1 + tree * {4 * forest.depth}, {4 * forest.depth})").alias("label"))
+        "tree", "node", "low", "high", "own", "text_id", "shingles",
+        F.slice(_by_tree(forest), F.lit(1), F.col("tree")).alias("earlier"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("text_id").sort_values("text_id")
         found = [np.frombuffer(x, np.uint32) for x in rows["shingles"]]
-        labelled = np.frombuffer(b"".join(rows["label"]), np.uint32).reshape(len(rows), -1)
-        own = rows["own"].to_numpy()
+        low, high = rows["low"].iloc[0], rows["high"].iloc[0]
+        n_links, first = link(found, np.stack(rows["earlier"].to_numpy()), forest,
+                              None if low == high else rows["own"].to_numpy() == high)
         ids = rows["text_id"].to_numpy()
-        made = link(found, labelled, forest, own if own.min() != own.max() else None)
-        return pd.DataFrame([(ids[a], ids[b], s, ids[root]) for a, b, s, root in made],
-                            columns=["a", "b", "similarity", "root"])
+        linked = n_links > 0
+        return pd.DataFrame({"text_id": ids[linked], "n_links": n_links[linked], "root": ids[first[linked]]})
 
-    return gathered.groupBy("tree", "node", "pair").applyInPandas(
-        compare, "a long, b long, similarity double, root long")
+    return gathered.groupBy("tree", "node", "low", "high").applyInPandas(
+        compare, "text_id long, n_links long, root long")
 
 
 def classes(links: DataFrame) -> DataFrame:
@@ -217,7 +201,7 @@ def classes(links: DataFrame) -> DataFrame:
     Texts of one node hang on its root, so few steps are needed: each hands the smallest class on to
     the neighbours and then takes over the class of that class.
     """
-    stars = links.select(F.explode(F.array("a", "b")).alias("u"), F.col("root").alias("v"))
+    stars = links.select(F.col("text_id").alias("u"), F.col("root").alias("v"))
     both = stars.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))))
                         .alias("e")).select("e.*").distinct().checkpoint()
     state = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("c")).checkpoint()
@@ -238,8 +222,8 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
     Documents of one class are linked, directly or through others, by a similarity of at least
     ``forest.similarity``; ``class_id`` is the smallest ``doc_id`` among them. ``n_links`` counts the
-    verified links of the document's text, and ``n_copies`` the other documents with the same
-    shingles. Null texts and texts without a word are alone in their class. Only ``doc_id`` and
+    other texts that are so similar to the document's own, and ``n_copies`` the other documents with
+    the same shingles. Null texts and texts without a word are alone in their class. Only ``doc_id`` and
     ``text`` are read.
     """
     spark = docs.sparkSession
@@ -255,8 +239,7 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
              .join(copies.select(F.col("text_id").alias("doc_id"), "text_key"), ["doc_id", "text_key"])
              .select(F.col("doc_id").alias("text_id"), "text_key", "labels").dropDuplicates(["text_id"]))
     links = find_links(texts, keyed, forest).checkpoint()
-    ends = links.select(F.col("a").alias("text_id"), F.col("b").alias("other")).union(links.select("b", "a"))
-    degrees = ends.groupBy("text_id").agg(F.countDistinct("other").alias("n_links"))
+    degrees = links.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
     found = copies.join(classes(links), "text_id", "left").join(degrees, "text_id", "left").select(
         "text_key", F.coalesce("class_id", "text_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("n") - 1).alias("n_copies"))

@@ -126,21 +126,25 @@ def test_near_duplicates_match_all_pairs(spark):
             copy = [f"w{draw.random()}" if draw.random() < draw.choice((0, 0.01, 0.03)) else w for w in words]
             rows.append((len(rows), " ".join(copy)))
     sets = [{tuple(t.split()[n:n + 5]) for n in range(146)} for _, t in rows]
-    above = list(range(len(rows)))
+    above, partners = list(range(len(rows))), [set() for _ in rows]
     for a, b in itertools.combinations(range(len(rows)), 2):
         if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            if sets[a] != sets[b]:
+                partners[a].add(frozenset(sets[b]))
+                partners[b].add(frozenset(sets[a]))
             old, new = max(above[a], above[b]), min(above[a], above[b])
             above = [new if x == old else x for x in above]
-    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(above))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(above))
+    assert {r.doc_id: r.n_links for r in found} == {n: len(own) for n, own in enumerate(partners)}
 
 
 def test_split_nodes_lose_no_link(spark):
     words = prose(5, 120).split()
     rows = [(n, " ".join([*words[:n], "x", *words[n:]])) for n in range(60)]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"),
-                                            near_duplicates.Forest(block=10))
-    assert {r.class_id for r in found.collect()} == {0}
+                                            near_duplicates.Forest(block=10)).collect()
+    assert {r.class_id for r in found} == {0} and {r.n_links for r in found} == {59}
 
 
 def test_conversations_come_back_unchanged(spark):
