@@ -191,6 +191,15 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found.query_id.nunique() == 30 and hits >= 0.9 * 600
 
 
+def test_every_query_gets_its_neighbours_when_cells_are_skipped(spark):
+    draw = np.random.default_rng(3)
+    points = draw.normal(size=(40, 8))[draw.integers(0, 40, 8000)] + draw.normal(0, 0.4, (8000, 8))
+    vectors = spark.createDataFrame([(n, p.tolist()) for n, p in enumerate(points)], "vec_id long, embedding array<double>")
+    assert vector_search.fit(vectors, 8000, 20).share < 0.8
+    found = vector_search.search(vectors, vectors.where("vec_id % 20 = 0"), 20).groupBy("query_id").count().collect()
+    assert len(found) == 400 and {r["count"] for r in found} == {20}
+
+
 def test_packing_fills_sequences():
     counts = np.bincount(np.random.default_rng(0).integers(1, 2049, 20_000), minlength=2049)
     chosen = packing.plan(counts)
