@@ -5,6 +5,9 @@ letters and word gaps) that both contain, whatever their number, over the geomet
 texts' own counts. Some training texts serve as Nyström landmarks, which turns the kernel into a
 short vector per text. One kernel ridge regression per language, against all others, reads that
 vector. A batch of texts is scored with two matrix products.
+
+The scores only tell the known languages apart. Whether a text is in one of them at all shows in how
+many of its runs of three characters are usual there.
 """
 
 from __future__ import annotations
@@ -43,6 +46,7 @@ class LanguageModel:
     landmarks: np.ndarray  # languages' landmark texts by bin, each row of length 1
     weights: np.ndarray  # from kernel values to one score per language
     bins: int
+    usual: np.ndarray  # by language, the bins that a tenth of its landmark texts fill
 
 
 @lru_cache(maxsize=1)
@@ -58,22 +62,33 @@ def _letters() -> np.ndarray:
     return table
 
 
-def presence(text: str, bins: int) -> np.ndarray | None:
-    """Which n-gram bins a text fills, or None if it has no letter."""
+def grams(text: str, bins: int) -> list[np.ndarray] | None:
+    """Bins of a text's n-grams in their order, by n, or None if it has no letter."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     one = np.take(_letters(), codes, mode="clip")
     if not one.any():
         return None
     gap = one == 0
     one = np.concatenate(([0], one[~(gap & np.roll(gap, 1))], [0])).astype(np.uint32)
-    filled = np.zeros(bins, np.float32)
+    found = []
     shift = np.uint32(32 - bins.bit_length() + 1)
     mixed = one * np.uint32(2654435761) + np.uint32(97)
     hashed = mixed
     for n in range(3):
         if n:
             hashed = (hashed[:-1] ^ (hashed[:-1] >> np.uint32(15))) * np.uint32(2246822519) + mixed[n:]
-        filled[(hashed * np.uint32(3266489917)) >> shift] = 1
+        found.append((hashed * np.uint32(3266489917)) >> shift)
+    return found
+
+
+def presence(text: str, bins: int) -> np.ndarray | None:
+    """Which n-gram bins a text fills, or None if it has no letter."""
+    found = grams(text, bins)
+    if found is None:
+        return None
+    filled = np.zeros(bins, np.float32)
+    for own in found:
+        filled[own] = 1
     return filled
 
 
@@ -121,8 +136,9 @@ def fit(labelled: DataFrame, settings: KernelSettings = KernelSettings()) -> Lan
     left = mapped * balance[:, None]
     solved = np.linalg.solve(left.T @ left + settings.ridge * np.eye(left.shape[1]),
                              left.T @ (target * balance[:, None]))
+    usual = np.stack([(landmarks[names[picked] == x] > 0).mean(0) >= 0.1 for x in languages])
     return LanguageModel(languages, landmarks, (to_nystrom @ solved).astype(np.float32),
-                         settings.bins)
+                         settings.bins, usual)
 
 
 def predict(texts: list[str | None], model: LanguageModel | None) -> tuple[list[str], list[float]]:
@@ -137,6 +153,12 @@ def predict(texts: list[str | None], model: LanguageModel | None) -> tuple[list[
             np.where(known, share, 0).astype(float).tolist())
 
 
+def familiarity(text: str | None, language: str, model: LanguageModel | None) -> float:
+    """Share of a text's runs of three characters that are usual in the language."""
+    found = grams(text, model.bins) if text and model and language in model.languages else None
+    return float(model.usual[model.languages.index(language)][found[2]].mean()) if found else 0.0
+
+
 def _blocks(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
@@ -165,12 +187,14 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 def _determined(batches: Iterator[pa.RecordBatch], model, least: float) -> Iterator[pa.RecordBatch]:
     for whole in slices(batches):
         for batch in _blocks(whole):
-            names, scores = predict(batch.column("text").to_pylist(), model.value)
-            yield batch.filter(pa.array([name != UNDETERMINED and score >= least
-                                         for name, score in zip(names, scores, strict=True)]))
+            texts = batch.column("text").to_pylist()
+            names, _ = predict(texts, model.value)
+            yield batch.filter(pa.array([name != UNDETERMINED and familiarity(text, name, model.value) >= least
+                                         for text, name in zip(texts, names, strict=True)], pa.bool_()))
 
 
-def keep_determined(docs: DataFrame, model: LanguageModel | None, least: float = 0.25) -> DataFrame:
-    """The documents, with all columns, whose language is recognised with at least this score."""
+def keep_determined(docs: DataFrame, model: LanguageModel | None, least: float = 0.65) -> DataFrame:
+    """The documents, with all columns, that are in a language of the model: at least this share of
+    their runs of three characters is usual in the best one. The share doesn't depend on the number of languages."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return docs.mapInArrow(partial(_determined, model=shared, least=least), docs.schema)

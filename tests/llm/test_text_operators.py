@@ -85,6 +85,18 @@ def test_language_of_held_out_texts(spark):
     assert found[999].lang_pred == "und" and all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_only_texts_in_known_languages_are_kept(spark):
+    draw, sounds = random.Random(8), {"a": "lo mi re ta", "b": "krt zig vop dun", "c": "øy ång æl bær", "d": "sha wei qun zhi"}
+    texts = {n: " ".join("".join(draw.choices(sounds[x].split(), k=2)) for _ in range(60)) for n, x in enumerate("abcd" * 30)}
+    for known in ("a", "ab", "abcd"):  # made-up languages
+        rows = [(n, text, "abcd"[n % 4]) for n, text in texts.items() if "abcd"[n % 4] in known]
+        junk = [(1000 + n, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz  ", k=300)), None) for n in range(20)]
+        foreign = [(2000 + n, text, None) for n, text in texts.items() if "abcd"[n % 4] not in known]
+        docs = spark.createDataFrame(rows + junk + foreign, "doc_id long, text string, lang string")
+        kept = language.keep_determined(docs, language.fit(docs.where("doc_id % 5 != 2"))).collect()
+        assert sorted(r.doc_id for r in kept) == [r[0] for r in rows]
+
+
 def test_word_encoders_agree_with_whole_texts():
     draw = random.Random(0)
     parts = [" ", "  ", "\n", " \n", "\t", "a", "Bc", "é", "é", "don't", "'s", "12", "!!", " ", "<|endoftext|>", "\x1c", "漢字", "\0"]
