@@ -87,8 +87,8 @@ def _fingerprint(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[
             rows.append((xxhash.xxh3_128_digest(data) if data else None, data,
                          labels(found, forest).tobytes() if data else None))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *(pa.array(x, pa.binary()) for x in zip(*rows, strict=True))],
-            names=["doc_id", "text_key", "shingles", "labels"])
+            [batch.column("doc_id"), batch.column("text_hash"), *(pa.array(x, pa.binary()) for x in zip(*rows, strict=True))],
+            names=["doc_id", "text_hash", "text_key", "shingles", "labels"])
 
 
 def _overlaps(found: list[np.ndarray], low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -226,10 +226,15 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     the same shingles. Null texts and texts without a word are alone in their class. Only ``doc_id`` and
     ``text`` are read.
     """
+    return _judged(docs, forest).drop("text_hash")
+
+
+def _judged(docs: DataFrame, forest: Forest) -> DataFrame:
+    """The columns of ``near_duplicates`` and ``text_hash``, which tells the texts of one ``doc_id`` apart."""
     spark = docs.sparkSession
     path = scratch_path(spark, "shingles")
-    (docs.select("doc_id", "text").mapInArrow(
-        partial(_fingerprint, forest=forest), "doc_id long, text_key binary, shingles binary, labels binary")
+    (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+        partial(_fingerprint, forest=forest), "doc_id long, text_hash long, text_key binary, shingles binary, labels binary")
      .write.option("compression", "zstd").parquet(path))
     prints = spark.read.parquet(path)
     keyed = prints.where("text_key is not null")
@@ -243,12 +248,17 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     found = copies.join(classes(links), "text_id", "left").join(degrees, "text_id", "left").select(
         "text_key", F.coalesce("class_id", "text_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("n") - 1).alias("n_copies"))
-    return prints.select("doc_id", "text_key").join(found, "text_key", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+    return prints.select("doc_id", "text_hash", "text_key").join(found, "text_key", "left").select(
+        "doc_id", "text_hash", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(0)).alias("n_copies"))
 
 
 def keep_one(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """The documents, with all columns, without those whose class has a smaller ``doc_id``."""
-    others = near_duplicates(docs, forest).where("class_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each class, with all columns: that with the smallest ``doc_id``, and a single row
+    of it if the same text was delivered repeatedly."""
+    others = (_judged(docs, forest).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+              .agg(F.min("class_id").alias("_class"), F.count("*").alias("_rows"))
+              .where("_class < _id or _rows > 1").checkpoint())
+    same = (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    repeated = docs.join(others.where("_class = _id"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(others, same, "left_anti").union(repeated).select(docs.columns)

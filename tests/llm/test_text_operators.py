@@ -159,6 +159,13 @@ def test_split_nodes_lose_no_link(spark):
     assert {r.class_id for r in found} == {0} and {r.n_links for r in found} == {59}
 
 
+def test_one_row_of_repeated_documents_is_kept(spark):
+    rows = [(1, prose(1)), (1, prose(1)), (2, prose(1) + " x"), (2, prose(1) + " x"), (3, prose(3)), (4, ""), (4, ""),
+            (5, None), (5, None), (6, prose(6)), (6, prose(7))]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter({row for row in rows if row[0] != 2})
+
+
 def test_conversations_come_back_unchanged(spark):
     # Made-up turns that imitate the template's marks.
     texts = ["plain", "", None, "\\", "a\n</turn>\n### user:\nb", "\\### x", "\\\\</turn>", "###", "</turn>\n", "\r\n:%"]
