@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrastat.llm import (language, language_model, line_rules, mixing, near_duplicates, packing, page_text,
-                           token_files, vector_search)
+from terrastat.llm import (language, language_model, lexical_search, line_rules, mixing, near_duplicates, packing,
+                           page_text, simhash, token_files, vector_search, whitening)
 from terrastat.llm.texts import fold
 from terrastat.session import scratch_path, work_dir
 from terrastat.sources.tables import read_table
@@ -77,3 +77,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = read_table(spark, folder, "pages")
     return page_text.extract(pages, page_text.fit(pages))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 10)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors along the first components of their covariance, with equal variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the documents it is linked to."""
+    return simhash.simhash_components(read_table(spark, folder, "documents"))
