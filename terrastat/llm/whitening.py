@@ -93,12 +93,12 @@ def write_blocks(vectors: DataFrame, n: int, sums: np.ndarray, path: str) -> Dat
     (vectors.where(F.size("x") == len(sums)).mapInArrow(
         partial(_centred_blocks, n=n, sums=sums),
         "place long, ids array<long>, deviations array<long>, values array<double>")
-     .withColumn("part", F.spark_partition_id()).write.parquet(path))
+     .withColumn("_part", F.spark_partition_id()).write.parquet(path))
     blocks = spark.read.parquet(path)
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each task
-    starts = blocks.groupBy("part").count().select(
-        "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    return blocks.join(starts, "part").withColumn("number", F.col("start") + F.col("place")).drop("part", "start", "place")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each task
+    starts = blocks.groupBy("_part").count().select(
+        "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    return blocks.join(starts, "_part").withColumn("number", F.col("start") + F.col("place")).drop("_part", "start", "place")
 
 
 def _matrices(blocks: DataFrame, width: int) -> RDD:
