@@ -9,6 +9,9 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DMY_DATE = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
 COMPACT_DATE = r"^[0-9]{8}$"
 
+#: A day and perhaps a time, parted by a blank or T; fractions of seconds and a zone mark may follow.
+PERIOD = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}))?"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -67,3 +70,22 @@ def local_date(ts, tz: str) -> Column:
 def month_start(d) -> Column:
     """First day of the month of a date."""
     return F.trunc(_col(d), "month")
+
+
+def period_key(period, quarter_hourly) -> Column:
+    """A key by which periods compare however they are written: stores hand back ``2025-02-02T00:00:00.000Z``
+    where a job wrote ``2025-02-02``.
+
+    The key is the calendar day, with the time to the second where the boolean column ``quarter_hourly`` holds.
+    Text that is no date is its own key.
+    """
+    text = F.trim(_col(period))
+    day, time = F.regexp_extract(text, PERIOD, 1), F.regexp_extract(text, PERIOD, 2)
+    moment = F.concat_ws(" ", day, F.when(time != "", time).otherwise("00:00:00"))
+    return F.when(day == "", text).when(_col(quarter_hourly), moment).otherwise(day)
+
+
+def local_midnight(day, tz: str) -> Column:
+    """The instant at which a day starts in ``tz``, in microseconds since 1970."""
+    start = F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(day).cast("timestamp_ntz"))
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), start)

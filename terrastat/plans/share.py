@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrastat.functions.dates import local_date
+from terrastat.functions.dates import local_date, period_key
 from terrastat.functions.numbers import EXACT, exact, round_half_even
 from terrastat.operators.reconcile import insert_missing
 from terrastat.operators.windows import rolling_means
@@ -31,7 +31,7 @@ RENEWABLE_TYPES = [
     "Biomass", "Geothermal", "Hydro Run-of-river and poundage", "Hydro Water Reservoir",
     "Marine", "Other renewable", "Solar", "Wind Offshore", "Wind Onshore",
 ]
-SHARE_KEY = ["period", "country", "category"]
+SHARE_KEY = ["_key", "country", "category"]
 SHARE_COLUMNS = ["period", "country", "category", "value", "year"]
 SHARE_SCHEMA = "period string, country string, category string, value double, year string"
 # Decimals kept for a share in percent.
@@ -80,11 +80,14 @@ def renewable_share_series(readings: DataFrame, tz: str = TZ,
 
 def renewable_share(readings: DataFrame, stored: DataFrame | None = None,
                     tz: str = TZ) -> DataFrame:
-    """Next state of the stored share series: stored rows plus rows of unseen periods."""
+    """Next state of the stored share series: stored rows plus rows of unseen periods,
+    whatever spelling the store gives its periods."""
     series = renewable_share_series(readings, tz)
     if stored is None:
         return series
-    return insert_missing(stored.select(*SHARE_COLUMNS), series, SHARE_KEY)
+    key = period_key("period", F.col("category") == "15min")
+    return insert_missing(stored.select(*SHARE_COLUMNS, key.alias("_key")), series.withColumn("_key", key),
+                          SHARE_KEY).drop("_key")
 
 
 def run_renewable_share(spark, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from terrastat.functions.codes import decode_labels
 from terrastat.functions.dates import parse_dmy_date, parse_iso_date
-from terrastat.functions.numbers import parse_decimal, round_half_even
+from terrastat.functions.numbers import exact, parse_decimal, round_half_even
 from terrastat.operators.dedup import asc, dedup_ordered
 from terrastat.operators.reconcile import (diff_changes, insert_missing, replace_matching,
                                            upsert_changed, upsert_rounded)
@@ -35,12 +35,11 @@ def resolve_or_keep_label(df: DataFrame, label: str, countries: DataFrame) -> Da
     """A label equal to a country's German name sets ``import_country`` (the first
     such country by id); any other label goes to ``import_source``.
 
-    ``countries`` (``id``, ``name_de``) is a dimension of at most a few hundred
-    rows; it is reduced to one row per name before the broadcast join.
+    ``countries`` has ``id`` and ``name_de`` and is reduced to one row per name.
     """
     names = countries.where(F.col("name_de").isNotNull()).groupBy("name_de") \
         .agg(F.min("id").alias("_country"))
-    joined = df.join(F.broadcast(names), df[label] == names["name_de"], "left")
+    joined = df.join(names, df[label] == names["name_de"], "left")
     return joined.select(*df.columns, F.col("_country").alias("import_country"),
                          F.when(F.col("_country").isNull(), F.col(label)).alias("import_source")) \
         .drop(label)
@@ -66,6 +65,18 @@ def gas_import_rows(wide: DataFrame, countries: DataFrame, date_col: str | None
         "Country", "import_country", "import_source", "date", "value")
 
 
+def gas_import_records(records: DataFrame, countries: DataFrame, country: str = "DE") -> DataFrame:
+    """The same rows from records ``(record_no, date, member, value)``, one for each day and origin.
+
+    A day that is delivered again further down corrects the one before; a missing value corrects nothing.
+    """
+    rows = records.select("record_no", parse_dmy_date(F.trim("date")).alias("date"), F.trim("member").alias("origin"),
+                          parse_decimal("value").alias("value")).where("date is not null and value is not null")
+    rows = dedup_ordered(rows, ["date", "origin"], asc("record_no"), keep="last", columns=["date", "origin", "value"])
+    return resolve_or_keep_label(rows.withColumn("Country", F.lit(country)), "origin", countries).select(
+        "Country", "import_country", "import_source", "date", "value")
+
+
 def gas_imports(wide: DataFrame, countries: DataFrame, stored: DataFrame
                 ) -> tuple[DataFrame, DataFrame]:
     """``(next_state, changes)``: import rows inserted or updated by null-safe key.
@@ -87,39 +98,55 @@ GAS_CATEGORY = "gas|usage"
 
 def gas_usage_dated(rows: DataFrame, region: str = "at", source: str = "AGGM",
                     unit: str = "TWh") -> DataFrame:
-    """Dated rows ``(date, variable, value)``: only ``variable = 'value'`` counts."""
+    """Dated rows ``(date, variable, value)``: only ``variable = 'value'`` counts. A ``record_no`` stays."""
     return rows.where(F.col("variable") == "value").select(
         F.lit(region).alias("region"), parse_iso_date("date").alias("period"),
         F.lit(source).alias("source"), F.lit(GAS_CATEGORY).alias("category"),
-        F.lit(unit).alias("unit"), parse_decimal("value").alias("value")) \
+        F.lit(unit).alias("unit"), parse_decimal("value").alias("value"),
+        *[c for c in rows.columns if c == "record_no"]) \
         .where(F.col("period").isNotNull() & F.col("value").isNotNull())
 
 
 def gas_usage_weekly(matrix: DataFrame, week_col: str | None = None, region: str = "de",
                      source: str = "Bundesnetzagentur", unit: str = "GWh") -> DataFrame:
-    """Week-by-year matrix: headers that are years, rows whose week is a number.
-
-    The date is 1 January plus ``7 * week - 1`` days (weeks counted from
-    1 January, not ISO weeks); blank and non-numeric cells are skipped.
-    """
+    """Week-by-year matrix: one column of weeks, the others named by year."""
     week_col = week_col or matrix.columns[0]
     years = [c for c in matrix.columns if c != week_col and c.strip().isdigit()]
-    long = unpivot_wide(matrix.select(F.trim(F.col(f"`{week_col}`")).alias("_w"),
+    long = unpivot_wide(matrix.select(F.col(f"`{week_col}`").alias("week"),
                                       *[F.col(f"`{y}`").cast("string").alias(y) for y in years]),
-                        ["_w"], "_year", "_v", years)
-    rows = long.where(F.col("_w").rlike("^[0-9]+$")).select(
-        week_of_year_date(F.trim("_year").cast("int"), F.col("_w").cast("int")).alias("period"),
-        parse_decimal("_v").alias("value")).where(F.col("value").isNotNull())
-    return rows.select(F.lit(region).alias("region"), "period", F.lit(source).alias("source"),
-                       F.lit(GAS_CATEGORY).alias("category"), F.lit(unit).alias("unit"), "value")
+                        ["week"], "member", "value", years)
+    return gas_usage_weeks(long, region, source, unit)
+
+
+def gas_usage_weeks(cells: DataFrame, region: str = "de", source: str = "Bundesnetzagentur",
+                    unit: str = "GWh") -> DataFrame:
+    """Cells ``(week, member, value)`` of such a matrix, ``member`` being the year. A ``record_no`` stays.
+
+    The date is 1 January plus ``7 * week - 1`` days (weeks counted from
+    1 January, not ISO weeks); blank and non-numeric cells, total lines and
+    members that are no year are skipped.
+    """
+    week, year = F.trim("week"), F.trim("member")
+    return cells.where(week.rlike("^[0-9]+$") & year.rlike("^[0-9]{4}$")).select(
+        F.lit(region).alias("region"), week_of_year_date(year.cast("int"), week.cast("int")).alias("period"),
+        F.lit(source).alias("source"), F.lit(GAS_CATEGORY).alias("category"), F.lit(unit).alias("unit"),
+        parse_decimal("value").alias("value"), *[c for c in cells.columns if c == "record_no"]) \
+        .where(F.col("value").isNotNull())
 
 
 def gas_usage(dated: DataFrame, matrix: DataFrame, stored: DataFrame, as_of: str) -> DataFrame:
+    """:func:`gas_usage_update` of dated rows and a week-by-year matrix."""
+    return gas_usage_update(gas_usage_dated(dated).unionByName(gas_usage_weekly(matrix)), stored, as_of)
+
+
+def gas_usage_update(rows: DataFrame, stored: DataFrame, as_of: str) -> DataFrame:
     """Next state of the usage series: values compared and stored at 3 decimals;
     written rows get ``update = as_of`` and an empty note. Units stay as delivered
-    (TWh for the dated rows, GWh for the weekly matrix)."""
-    rows = gas_usage_dated(dated).unionByName(gas_usage_weekly(matrix))
-    rows = dedup_ordered(rows, GAS_USAGE_KEY, asc("value"), keep="last")
+    (TWh for the dated rows, GWh for the weekly matrix). Of a repeated key the last
+    record counts, or the largest value where records aren't numbered."""
+    order = asc("record_no") if "record_no" in rows.columns else asc("value")
+    rows = dedup_ordered(rows, GAS_USAGE_KEY, order, keep="last",
+                         columns=["region", "period", "source", "category", "unit", "value"])
     return upsert_rounded(stored, rows, GAS_USAGE_KEY, "value", 3, as_of)
 
 
@@ -133,7 +160,7 @@ MODERN_SOURCE = "NOAA Global Monitoring Laboratory, global marine surface annual
 def mean_by_year(samples: DataFrame, age: str, value: str, scale: int = 2) -> DataFrame:
     """``(year, mean)``: samples grouped by their age rounded half-even, mean at ``scale``."""
     return samples.groupBy(F.bround(F.col(age), 0).cast("int").alias("year")) \
-        .agg(round_half_even(F.avg(F.col(value)), scale).alias("mean"))
+        .agg(round_half_even(F.avg(exact(value)), scale).alias("mean"))
 
 
 def splice_series(old: DataFrame, new: DataFrame, cutover: int,
@@ -176,8 +203,7 @@ EMISSION_SECTORS = {
 # The combined sector is skipped on purpose.
 SKIPPED_SECTORS = ["Energie & Industrie"]
 # Emission types, each kept as it is.
-EMISSION_TYPES = {"Gesamt": "Gesamt", "KSG": "KSG", "EH": "EH",
-                  "EH Abgrenzung ab 2013": "EH Abgrenzung ab 2013"}
+EMISSION_TYPES = ["Gesamt", "KSG", "EH", "EH Abgrenzung ab 2013"]
 EMISSIONS_KEY = ["source", "category", "type", "year", "region"]
 
 
@@ -189,7 +215,7 @@ def emission_rejects(raw: DataFrame, region_ids: DataFrame) -> DataFrame:
     names to ids (``name``, ``id``), a dimension of a dozen rows.
     """
     regions = region_ids.select(F.col("name").alias("_rname"), F.col("id").alias("_rid"))
-    joined = raw.join(F.broadcast(regions), F.col("Region") == F.col("_rname"), "left")
+    joined = raw.join(regions, F.col("Region") == F.col("_rname"), "left")
     reason = (F.when(~F.coalesce(F.col("Quelle").isin(SOURCE_STATES, SOURCE_AUSTRIA), F.lit(False)),
                      F.lit("unknown source"))
               .when(F.col("Sektor").isin(*SKIPPED_SECTORS), F.lit("skipped sector"))
@@ -218,7 +244,7 @@ def emission_rows(checked: DataFrame) -> DataFrame:
         F.lit("AT").alias("country"),
         F.col("_rid").alias("region"),
         decode_labels("Sektor", EMISSION_SECTORS, on_miss="null").alias("category"),
-        decode_labels("Einteilung", EMISSION_TYPES, on_miss="null").alias("type"))
+        F.col("Einteilung").alias("type"))
 
 
 def emission_audit(checked: DataFrame) -> DataFrame:
@@ -250,14 +276,16 @@ def transport_renewables(raw: DataFrame, stored: DataFrame, balance: str = "REN_
     """Share of renewables in transport per country and year, upserted when changed.
 
     ``raw`` has ``geo``, ``TIME_PERIOD``, ``OBS_VALUE`` and ``nrg_bal``; rows of
-    other balances and non-numeric values are dropped; the last row of a key wins.
+    other balances and non-numeric values are dropped. Of a repeated key the last
+    record (``record_no``) counts, or the largest value where records aren't numbered.
     """
+    order = "record_no" if "record_no" in raw.columns else "OBS_VALUE"
     rows = raw.where(F.col("nrg_bal") == balance).select(
         F.col("geo").alias("region"), F.col("TIME_PERIOD").cast("string").alias("period"),
         F.lit("share_renewable").alias("category"), F.lit("Percentage").alias("unit"),
         F.lit("Eurostat").alias("source"), F.lit(None).cast("string").alias("note"),
         parse_decimal("OBS_VALUE").alias("value"),
-        F.monotonically_increasing_id().alias("_ord")) \
+        (F.col(order) if order == "record_no" else parse_decimal(order)).alias("_ord")) \
         .where(F.col("value").isNotNull() & F.col("region").isNotNull())
     rows = dedup_ordered(rows, TRANSPORT_KEY, asc("_ord"), keep="last").drop("_ord")
     return upsert_changed(stored, rows, TRANSPORT_KEY, ["unit", "source", "note", "value"])
@@ -271,8 +299,12 @@ PRODUCTION_KEY = ["date", "type"]
 
 
 def production_months(cells: DataFrame, blocks: Mapping[str, str] = PRODUCTION_BLOCKS,
-                      header_row: int = 7) -> DataFrame:
-    """``(date, type, value)`` in TWh from the GWh blocks; dates move one month forward."""
+                      header_row: int = 7, sheet: str = "Erzeugung") -> DataFrame:
+    """``(date, type, value)`` in TWh from the GWh blocks of ``sheet``; dates move one month forward.
+
+    Yearly editions repeat earlier months: the newest one (greatest file name) with a number counts.
+    """
+    cells = cells.where(F.col("sheet") == sheet)
     parts = []
     for kind, label in blocks.items():
         block = extract_sheet_block(cells, header_row, label, "Einheit", "GWh")
@@ -282,7 +314,7 @@ def production_months(cells: DataFrame, blocks: Mapping[str, str] = PRODUCTION_B
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return dedup_ordered(rows, PRODUCTION_KEY, [F.col("file"), F.col("row")], keep="first",
+    return dedup_ordered(rows, PRODUCTION_KEY, [F.col("file"), -F.col("row")], keep="last",
                          columns=["date", "type", "value"])
 
 
@@ -298,6 +330,7 @@ def pv_hydro_production(cells: DataFrame, stored: DataFrame) -> DataFrame:
         fresh.select("date", "type", "value", F.lit(1).alias("_src")))
     combined = dedup_ordered(combined, PRODUCTION_KEY, [F.col("_src")], keep="first",
                              columns=["date", "type", "value"])
+    combined = combined.withColumn("value", exact("value"))
     rolled = rolling_sum_complete(combined, ["type"], "date", "value", 12, "trailing_year")
     new = fresh.select("date", "type").join(rolled, PRODUCTION_KEY).select(
         "date", "type", round_half_even("value", 6).alias("value"),

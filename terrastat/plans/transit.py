@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrastat.functions.dates import parse_instant
+from terrastat.functions.dates import local_date, local_midnight, parse_instant
 from terrastat.functions.numbers import DECIMAL_TEXT, strip_text
 from terrastat.functions.places import (CROSSING, CROSSING_INFERRED, SQUARE, STOP,
                                         STREET_NUMBER, classify_place)
@@ -121,14 +121,15 @@ def numbered_polls(merged: DataFrame) -> DataFrame:
 
 
 def last_sequence(seen: DataFrame) -> Column:
-    """Number of the last poll applied (null without polls), as a scalar subquery:
+    """Place of the last poll applied (null without polls), as a scalar subquery:
     Spark evaluates it once, and no row is joined to every other."""
     return seen.select(F.max("seq")).scalar()
 
 
 def appearances(merged: DataFrame) -> DataFrame:
-    """Merged incident records with the sequence number of their poll."""
-    return merged.join(numbered_polls(merged), "poll_id")
+    """Merged incident records with the place of their poll in the order of polls: its time, then its id."""
+    time = F.min("polled_at").over(Window.partitionBy("poll_id"))
+    return merged.withColumn("seq", F.struct(time.alias("polled_at"), "poll_id"))
 
 
 def apply_polls(stored: DataFrame | None, merged: DataFrame) -> DataFrame:
@@ -220,7 +221,7 @@ def incident_sync_summary(infos: DataFrame) -> DataFrame:
     """Counts of a lifecycle run from an empty table: inserts, updates, resolutions,
     multi-phase incidents and polls without parking messages."""
     merged = merge_phases(parking_messages(infos))
-    seen = appearances(merged)
+    seen = merged.join(numbered_polls(merged), "poll_id")
     k = last_sequence(seen)
     w = Window.partitionBy("incident_id").orderBy("seq")
     steps = seen.select(
@@ -332,7 +333,7 @@ def locate_places(places: DataFrame, stops: DataFrame, districts: DataFrame,
             cache = spark.createDataFrame([], "full_address string, lat double, lon double")
         located, new_cache = geocode_cached(addresses, cache, gazetteer)
         found.append(addresses.join(located, "address").select(
-            "address", "address_category", "lat", "lon", "address_full"))
+            "address", "address_category", "lat", "lon", F.col("full_address").alias("address_full")))
     all_found = found[0]
     for f in found[1:]:
         all_found = all_found.unionByName(f)
@@ -342,6 +343,42 @@ def locate_places(places: DataFrame, stops: DataFrame, districts: DataFrame,
     return with_district, new_cache
 
 
+def street_network(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(edges, nodes)`` of a street graph file: rows in file order (``row_no``), each a node or an edge.
+
+    Of a node that the file lists twice, the first position counts.
+    """
+    nodes = graph.where("kind = 'node' and node_id is not null and lat is not null and lon is not null") \
+        .groupBy("node_id").agg(F.min("row_no").alias("node_row"), F.min_by(F.struct("lat", "lon"), "row_no").alias("_p")) \
+        .select("node_id", "node_row", "_p.lat", "_p.lon")
+    return graph.where("kind = 'edge'").select("name", "node_from", "node_to"), nodes
+
+
+def named_places(infos: DataFrame, *categories: str) -> DataFrame:
+    """Distinct ``address`` and ``address_category`` of places that parking messages name."""
+    return incident_locations(infos).where(F.col("address_category").isin(*categories)) \
+        .select("address", "address_category").distinct()
+
+
+def crossing_positions(infos: DataFrame, graph: DataFrame) -> DataFrame:
+    """Each crossing named in a parking message, with its position (null if the graph has none)."""
+    places = named_places(infos, CROSSING, CROSSING_INFERRED).select("address").distinct()
+    return places.join(geocode_crossings(places, *street_network(graph)), "address", "left")
+
+
+def address_positions(infos: DataFrame, addresses: DataFrame, cache: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Positions of the house numbers and squares that parking messages name, and the address cache to store.
+
+    ``addresses`` holds the gazetteer and the look-ups known so far (``origin``), unless a ``cache`` written by
+    an earlier run is given. Look-ups that found nothing are in the cache too, so no address is looked up twice.
+    """
+    columns = ["full_address", "lat", "lon"]
+    if cache is None:
+        cache = addresses.where("origin = 'cache'").select(*columns)
+    return geocode_cached(named_places(infos, STREET_NUMBER, SQUARE), cache,
+                          addresses.where("origin = 'gazetteer'").select(*columns))
+
+
 def parking_incidents(infos: DataFrame, stops: DataFrame, districts: DataFrame,
                       stored: DataFrame | None = None, **lookups) -> DataFrame:
     """Incident table with location: merge phases per poll, classify and geocode the
@@ -387,6 +424,28 @@ def geocode_failure_report(incidents: DataFrame) -> DataFrame:
         .cast("double").alias("unlocated_share"))
 
 
+def line_disruption_minutes(infos: DataFrame, tz: str = "Europe/Vienna") -> DataFrame:
+    """Minutes per transit line and local calendar month in which parked cars disrupted it.
+
+    An incident lasts from its earliest start to its latest end over all polls and phases; without an end after
+    the start it is left out. Time in which several incidents disrupt a line counts once. ``incidents`` counts
+    those of the month.
+    """
+    spans = parking_messages(infos).groupBy(incident_id().alias("incident_id")).agg(
+        F.min(F.unix_micros(parse_instant("time_start"))).alias("start"),
+        F.max(F.unix_micros(parse_instant("time_end"))).alias("end"),
+        F.array_distinct(F.flatten(F.collect_set(F.coalesce("related_lines", F.array())))).alias("lines")).where("end > start")
+    first, last = (F.trunc(local_date(F.timestamp_micros(c), tz), "month") for c in ("start", "end"))
+    months = spans.select("*", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
+    pieces = months.select(
+        "incident_id", "month", F.explode("lines").alias("line"), F.greatest("start", local_midnight("month", tz)).alias("start"),
+        F.least("end", local_midnight(F.add_months("month", 1), tz)).alias("end")).where("end > start and line is not null")
+    before = Window.partitionBy("line", "month").orderBy("start", "end", "incident_id").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.coalesce(F.max("end").over(before), F.col("start"))
+    added = pieces.withColumn("added", F.greatest(F.lit(0), F.col("end") - F.greatest("start", known)))
+    return added.groupBy("line", "month").agg((F.sum("added") / 60e6).alias("minutes"), F.count("*").alias("incidents"))
+
+
 # --- jobs over a landed folder ----------------------------------------------
 
 def run_parking_keyword_filter(spark, folder: str) -> DataFrame:
@@ -437,6 +496,24 @@ def run_geocode_failure_report(spark, folder: str) -> DataFrame:
 
 def run_parking_incidents(spark, folder: str) -> DataFrame:
     """Located parking incidents after every poll, from an empty table."""
+    edges, nodes = street_network(read_table(spark, folder, "street_graph"))
+    known = read_table(spark, folder, "addresses")
     return parking_incidents(read_table(spark, folder, "traffic_infos"),
                              read_table(spark, folder, "transit_stops"),
-                             read_table(spark, folder, "city_districts"))
+                             read_table(spark, folder, "city_districts"), edges=edges, nodes=nodes,
+                             cache=known.where("origin = 'cache'"), gazetteer=known.where("origin = 'gazetteer'"))
+
+
+def run_geocode_crossings(spark, folder: str) -> DataFrame:
+    """Positions of the crossings that parking messages name."""
+    return crossing_positions(read_table(spark, folder, "traffic_infos"), read_table(spark, folder, "street_graph"))
+
+
+def run_geocode_cached(spark, folder: str) -> DataFrame:
+    """Positions of the addresses that parking messages name."""
+    return address_positions(read_table(spark, folder, "traffic_infos"), read_table(spark, folder, "addresses"))[0]
+
+
+def run_line_disruption_minutes(spark, folder: str) -> DataFrame:
+    """Monthly balance of minutes lost per transit line."""
+    return line_disruption_minutes(read_table(spark, folder, "traffic_infos"))

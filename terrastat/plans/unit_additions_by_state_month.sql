@@ -15,7 +15,7 @@ WITH so AS (
   FROM storage_units
 ), st AS (
   SELECT arg_min(bundesland, d) AS federal_state, 'storage' AS technology, min(d) AS d, max(p) AS p
-  FROM st0 WHERE id <> '' AND d IS NOT NULL GROUP BY id
+  FROM st0 WHERE id <> '' GROUP BY id
 ), wi AS (
   SELECT bundesland AS federal_state, 'wind' AS technology,
          coalesce(CASE WHEN regexp_full_match(datum_inbetriebnahme, '[0-9]{4}-[0-9]{2}-[0-9]{2}')

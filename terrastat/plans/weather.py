@@ -146,6 +146,40 @@ def weather_station_gaps(days: DataFrame) -> DataFrame:
         F.when(F.col("longest_gap_days") > 0, F.col("_start")).alias("longest_gap_start"))
 
 
+def climate_day_counts(days: DataFrame) -> DataFrame:
+    """Days per station and year that meet the usual temperature and snow marks; a missing measure meets none."""
+    marks = {"frost_days": F.col("tlmin") < 0, "ice_days": F.col("tlmax") < 0, "summer_days": F.col("tlmax") >= 25,
+             "hot_days": F.col("tlmax") >= 30, "tropical_nights": F.col("tlmin") >= 20, "snow_days": F.col("sh") >= 1}
+    return days.groupBy("station", F.year("date").alias("year")).agg(
+        F.count("*").alias("days"), *[F.count_if(mark).alias(name) for name, mark in marks.items()])
+
+
+def growing_season(days: DataFrame, run: int = 6, threshold: float = 5.0, most_missing: int = 15) -> DataFrame:
+    """Thermal growing season per station and year: ``season_start``, ``season_end`` and ``days`` between them.
+
+    It starts with the year's first ``run`` consecutive days with means above ``threshold`` and ends with the
+    first such run below it after the start and from July on, else with the year. Years that lack the mean of
+    more than ``most_missing`` days are left out, as are years without a start.
+    """
+    year = F.year("date")
+    means = days.where("tl_mittel is not null").select("station", "date", "tl_mittel", year.alias("year"))
+    # The day run - 1 rows ahead is run - 1 days ahead only if no day between lacks a mean.
+    ahead = Window.partitionBy("station", "year").orderBy("date")
+    frame = ahead.rowsBetween(0, run - 1)
+    whole = F.lead("date", run - 1).over(ahead) == F.date_add("date", run - 1)
+    marked = means.select("station", "year", "date", (whole & (F.min("tl_mittel").over(frame) > threshold)).alias("warm"),
+                          (whole & (F.max("tl_mittel").over(frame) < threshold)).alias("cold"))
+    start = F.min(F.when(F.col("warm"), F.col("date"))).over(Window.partitionBy("station", "year"))
+    july, january = F.make_date("year", F.lit(7), F.lit(1)), F.make_date(F.col("year") + 1, F.lit(1), F.lit(1))
+    length = F.datediff(january, F.make_date("year", F.lit(1), F.lit(1)))
+    ends = F.col("cold") & (F.col("date") >= july) & (F.col("date") > F.col("season_start"))
+    seasons = marked.withColumn("season_start", start).groupBy("station", "year", "season_start").agg(
+        F.min(F.when(ends, F.col("date"))).alias("end"), F.count("*").alias("n"))
+    return (seasons.where(F.col("season_start").isNotNull() & (length - F.col("n") <= most_missing))
+            .select("station", "year", "season_start", F.coalesce("end", january).alias("season_end"))
+            .withColumn("days", F.datediff("season_end", "season_start").cast("long")))
+
+
 # --- jobs over a landed folder ----------------------------------------------
 
 def run_weather_daily_de(spark, folder: str) -> DataFrame:
@@ -173,3 +207,13 @@ def run_weather_station_gaps(spark, folder: str) -> DataFrame:
 def run_weather_series_extent(spark, folder: str) -> DataFrame:
     """Extent of every station's reconciled series."""
     return weather_series_extent(reconciled_days(read_table(spark, folder, "weather_days")))
+
+
+def run_climate_day_counts(spark, folder: str) -> DataFrame:
+    """Frost, ice, summer, hot and snow days and tropical nights of every station and year."""
+    return climate_day_counts(reconciled_days(read_table(spark, folder, "weather_days")))
+
+
+def run_growing_season(spark, folder: str) -> DataFrame:
+    """The growing season of every station and year."""
+    return growing_season(reconciled_days(read_table(spark, folder, "weather_days")))

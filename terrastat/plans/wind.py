@@ -14,7 +14,11 @@ from terrastat.functions.codes import WIND_STATUS, decode_labels, zero_pad
 from terrastat.functions.dates import parse_iso_or_dmy_date
 from terrastat.functions.geo import utm_to_wgs84
 from terrastat.functions.numbers import exact, parse_decimal, round_half_even, strip_text
+from terrastat.operators.conform import conform_schema
 from terrastat.operators.ownership import tag_owner
+from terrastat.session import work_dir
+from terrastat.sinks.versioned import replace_table
+from terrastat.sources.files import latest_snapshot_path
 from terrastat.sources.tables import read_table
 
 # Northings above this cannot be projected (they lie beyond the pole).
@@ -102,9 +106,13 @@ def wind_quarantine(turbines: DataFrame) -> DataFrame:
 
 def wind_reject_audit(turbines: DataFrame) -> DataFrame:
     """Accepted rows per federal state and rejected rows per reason, in one aggregation."""
-    v = validated(turbines)
+    return reject_counts(validated(turbines))
+
+
+def reject_counts(checked: DataFrame) -> DataFrame:
+    """The same of validated rows."""
     accepted = F.col("reject_reason").isNull()
-    return v.groupBy(
+    return checked.groupBy(
         F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
         F.when(accepted, F.col("bundesland")).otherwise(F.col("reject_reason")).alias("label"),
     ).agg(F.count(F.lit(1)).alias("rows"))
@@ -126,6 +134,52 @@ def wind_capacity_by_state(turbines: DataFrame) -> DataFrame:
         round_half_even("_hub", 1).alias("mean_hub_height_m"))
 
 
+def wind_project_durations(turbines: DataFrame) -> DataFrame:
+    """Median days from application to permit and from permit to operation, per federal state and year of
+    commissioning. Dates that are missing or in reverse order stay out of a median, not out of ``turbines``."""
+    applied, permitted, running = (parse_iso_or_dmy_date(c) for c in (
+        "datum_antrag", "datum_genehmigung", "datum_inbetriebnahme"))
+
+    def median_days(start: Column, end: Column) -> Column:
+        days = F.datediff(end, start)
+        return F.median(F.when(days >= 0, days)).cast("double")
+
+    return turbines.where(running.isNotNull()).groupBy(F.col("bundesland").alias("federal_state"), F.year(running).alias("year")).agg(
+        F.count("*").alias("turbines"), median_days(applied, permitted).alias("median_permit_days"),
+        median_days(permitted, running).alias("median_build_days"))
+
+
+# Columns of a registry export; files without one of the optional columns leave it null.
+EXPORT_COLUMNS = [
+    "einheit_mastr_nummer", "x_25832", "y_25832", "nettonennleistung", "name_windpark", "einheit_betriebsstatus",
+    "datum_inbetriebnahme", "datum_genehmigung", "datum_antrag", "datum_endgueltige_stilllegung", "nabenhoehe",
+    "rotordurchmesser", "bundesland", "landkreis", "gemeinde", "ags_gemeinde",
+]
+
+
+def import_newest_export(spark, exports: str, store: str) -> DataFrame:
+    """Rebuild the stored turbine table from the newest CSV export and return the counts for the log.
+
+    ``exports`` is a pattern of export files, of which the greatest name is read. Under ``store``, ``turbines``
+    gets the valid turbines and ``quarantine`` the rejected rows with their reason, each as a new snapshot
+    (:func:`terrastat.sinks.versioned.read_latest`). The turbine table is switched last, so a failure on the
+    way leaves the one before in place. An export without a valid turbine is taken for broken and raises.
+    """
+    path = latest_snapshot_path(spark, exports)
+    if path is None:
+        raise FileNotFoundError(f"no export matches {exports}")
+    rows = conform_schema(spark.read.option("header", True).csv(path), {c: c for c in EXPORT_COLUMNS},
+                          required=EXPORT_COLUMNS[:4])
+    work_dir(spark)
+    checked = validated(rows).checkpoint()
+    valid = checked.where("reject_reason is null")
+    if valid.isEmpty():
+        raise ValueError(f"no valid turbine in {path}")
+    replace_table(spark, checked.where("reject_reason is not null").select(*EXPORT_COLUMNS, "reject_reason"), f"{store}/quarantine")
+    replace_table(spark, turbine_rows(valid), f"{store}/turbines")
+    return reject_counts(checked)
+
+
 # --- jobs over a landed folder ----------------------------------------------
 
 def run_wind_registry_import(spark, folder: str) -> DataFrame:
@@ -141,3 +195,8 @@ def run_wind_reject_audit(spark, folder: str) -> DataFrame:
 def run_wind_capacity_by_state(spark, folder: str) -> DataFrame:
     """Operating wind capacity per federal state."""
     return wind_capacity_by_state(read_table(spark, folder, "wind_turbines"))
+
+
+def run_wind_project_durations(spark, folder: str) -> DataFrame:
+    """How long wind projects took, per federal state and year."""
+    return wind_project_durations(read_table(spark, folder, "wind_turbines"))

@@ -78,15 +78,20 @@ def read_lines(spark: SparkSession, path: str | Sequence[str],
 
 def scan_commented_csv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str],
                        min_year: int | None = None) -> DataFrame:
+    """:func:`commented_csv_rows` of text files."""
+    return commented_csv_rows(read_lines(spark, path), columns, min_year)
+
+
+def commented_csv_rows(lines: DataFrame, columns: Sequence[str], min_year: int | None = None) -> DataFrame:
     """Rows of a CSV whose first field is an integer; ``#`` lines (also indented),
     blank lines and header lines are skipped. The first column is a year, kept
-    from ``min_year`` on; it comes back as an int, other columns as text."""
-    lines = read_lines(spark, path)
+    from ``min_year`` on; it comes back as an int, other columns as text.
+    Columns of ``lines`` other than ``line`` stay."""
     fields = F.transform(F.split(F.col("line"), ","), lambda s: F.trim(s))
     first = F.get(fields, 0)
     rows = lines.where(F.trim("line") != "").where(~F.ltrim("line").startswith("#")) \
         .where(first.rlike(INTEGER_TEXT)) \
-        .select("file", *[F.get(fields, i).alias(c) for i, c in enumerate(columns)])
+        .select(*[c for c in lines.columns if c != "line"], *[F.get(fields, i).alias(c) for i, c in enumerate(columns)])
     rows = rows.withColumn(columns[0], F.col(columns[0]).cast("int"))
     if min_year is not None:
         rows = rows.where(F.col(columns[0]) >= min_year)
@@ -98,13 +103,18 @@ def scan_commented_csv(spark: SparkSession, path: str | Sequence[str], columns:
 def scan_text_table(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str],
                     tags: Sequence[str], numeric_tail: int = 2,
                     encoding: str = "ISO-8859-1") -> DataFrame:
+    """:func:`text_table_rows` of text files."""
+    return text_table_rows(read_lines(spark, path, encoding), columns, tags, numeric_tail)
+
+
+def text_table_rows(lines: DataFrame, columns: Sequence[str], tags: Sequence[str], numeric_tail: int = 2) -> DataFrame:
     """Data rows hidden in prose: lines of exactly ``len(columns)`` whitespace tokens
     whose first token is one of ``tags`` and whose last ``numeric_tail`` tokens are
-    numbers. The numeric columns come back as doubles."""
+    numbers. The numeric columns come back as doubles; columns of ``lines`` other than ``line`` stay."""
     n = len(columns)
-    lines = read_lines(spark, path, encoding)
+    kept = [c for c in lines.columns if c != "line"]
     tokens = F.split(F.regexp_replace(F.col("line"), r"(?U)^\s+|\s+$", ""), WS)
-    rows = lines.where(F.trim("line") != "").select("file", tokens.alias("_t")) \
+    rows = lines.where(F.trim("line") != "").select(*kept, tokens.alias("_t")) \
         .where((F.size("_t") == n) & F.get(F.col("_t"), 0).isin(*tags))
     tail_ok = F.lit(True)
     for i in range(n - numeric_tail, n):
@@ -112,7 +122,7 @@ def scan_text_table(spark: SparkSession, path: str | Sequence[str], columns: Seq
     out = [F.get(F.col("_t"), i).alias(c) for i, c in enumerate(columns[:n - numeric_tail])]
     out += [F.get(F.col("_t"), i).cast("double").alias(c)
             for i, c in enumerate(columns) if i >= n - numeric_tail]
-    return rows.where(tail_ok).select("file", *out)
+    return rows.where(tail_ok).select(*kept, *out)
 
 
 # --- S4: zipped station files -------------------------------------------------

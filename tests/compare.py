@@ -8,7 +8,8 @@ import pandas as pd
 TABLES = ["regions", "solar_potential", "transit_stops", "city_districts", "solar_units",
           "storage_units", "storage_plants", "wind_turbines", "stations", "weather_days",
           "grid_readings", "traffic_infos", "orders", "customer", "nation", "part", "supplier",
-          "lineitem", "events", "documents", "conversations"]
+          "lineitem", "events", "documents", "conversations", "raw_records", "balance_cells",
+          "street_graph", "addresses"]
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:

@@ -39,6 +39,17 @@ JOBS = {
     "incident_phase_ids": "terrastat.plans.transit:run_incident_phase_ids",
     "incident_merge_phases": "terrastat.plans.transit:run_incident_merge_phases",
     "stop_lookup": "terrastat.plans.transit:run_stop_lookup",
+    "climate_day_counts": "terrastat.plans.weather:run_climate_day_counts",
+    "growing_season": "terrastat.plans.weather:run_growing_season",
+    "wind_project_durations": "terrastat.plans.wind:run_wind_project_durations",
+    "line_disruption_minutes": "terrastat.plans.transit:run_line_disruption_minutes",
+    "gas_imports": "terrastat.plans.feeds:run_gas_imports",
+    "gas_usage": "terrastat.plans.feeds:run_gas_usage",
+    "co2_concentration": "terrastat.plans.feeds:run_co2_concentration",
+    "emissions_inventory": "terrastat.plans.feeds:run_emissions_inventory",
+    "transport_renewables": "terrastat.plans.feeds:run_transport_renewables",
+    "pv_hydro_production": "terrastat.plans.feeds:run_pv_hydro_production",
+    "donation_totals": "terrastat.plans.feeds:run_donation_totals",
 }
 
 

@@ -109,3 +109,35 @@ def test_geocode_failure_report_adds_up(spark, folder):
     assert sum(r.unlocated for r in report.values()) == transit.geocode_failures(incidents).count()
     for r in report.values():
         assert 0.0 <= r.unlocated_share <= 1.0
+
+
+def test_crossings_match_a_search_of_the_whole_graph(spark, folder):
+    """Every crossing named in the messages, against a loop over all street sections."""
+    from terrastat.plans import transit
+    graph = spark.read.parquet(f"{folder}/street_graph.parquet").orderBy("row_no").collect()
+    nodes = {}
+    for row in graph:
+        if row.kind == "node" and row.lat is not None and row.lon is not None:
+            nodes.setdefault(row.node_id, (row.row_no, row.lat, row.lon))
+    edges = [((r.name or "").lower(), {r.node_from, r.node_to}) for r in graph if r.kind == "edge"]
+    infos = spark.read.parquet(f"{folder}/traffic_infos.parquet")
+    got = {r.address: r.lat and (r.lat, r.lon) for r in
+           transit.crossing_positions(infos, spark.createDataFrame(graph)).collect()}
+
+    def ends(street):
+        return set().union(*(both for name, both in edges if street.strip().lower() in name))
+
+    expected = {}
+    for address in got:
+        shared = [nodes[n] for n in set.intersection(*map(ends, address.split("#"))) if n in nodes]
+        expected[address] = min(shared)[1:] if shared else None
+    assert got == expected and sum(x is not None for x in got.values()) > 5
+
+
+def test_second_geocoding_run_looks_nothing_up(spark, folder):
+    from terrastat.plans import transit
+    infos, addresses = (spark.read.parquet(f"{folder}/{x}.parquet") for x in ("traffic_infos", "addresses"))
+    first, cache = transit.address_positions(infos, addresses)
+    again, same = transit.address_positions(infos, addresses.where("origin = 'cache'"), cache)  # no gazetteer left
+    assert sorted(map(str, again.collect())) == sorted(map(str, first.collect()))
+    assert same.count() == cache.count() and first.where("lat is null").count() > 0
