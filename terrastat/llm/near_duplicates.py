@@ -226,13 +226,13 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     the same shingles. Null texts and texts without a word are alone in their class. Only ``doc_id`` and
     ``text`` are read.
     """
-    return _judged(docs, forest).drop("text_hash")
+    return _judged(docs, forest, scratch_path(docs.sparkSession, "shingles")).drop("text_hash")
 
 
-def _judged(docs: DataFrame, forest: Forest) -> DataFrame:
-    """The columns of ``near_duplicates`` and ``text_hash``, which tells the texts of one ``doc_id`` apart."""
+def _judged(docs: DataFrame, forest: Forest, path: str) -> DataFrame:
+    """The columns of ``near_duplicates`` and ``text_hash``, which tells the texts of one ``doc_id`` apart.
+    ``path`` is a new folder for the shingles, which the result is read from."""
     spark = docs.sparkSession
-    path = scratch_path(spark, "shingles")
     (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         partial(_fingerprint, forest=forest), "doc_id long, text_hash long, text_key binary, shingles binary, labels binary")
      .write.option("compression", "zstd").parquet(path))
@@ -256,9 +256,16 @@ def _judged(docs: DataFrame, forest: Forest) -> DataFrame:
 def keep_one(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One document of each class, with all columns: that with the smallest ``doc_id``, and a single row
     of it if the same text was delivered repeatedly."""
-    others = (_judged(docs, forest).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    spark = docs.sparkSession
+    path = scratch_path(spark, "shingles")
+    others = (_judged(docs, forest, path).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
               .agg(F.min("class_id").alias("_class"), F.count("*").alias("_rows"))
               .where("_class < _id or _rows > 1").checkpoint())
+    shingles = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)  # made above, and no longer read
+    shingles.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(shingles, True)
     same = (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
-    repeated = docs.join(others.where("_class = _id"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(others, same, "left_anti").union(repeated).select(docs.columns)
+    repeated = others.where("_class = _id")
+    if repeated.isEmpty():
+        return docs.join(others, same, "left_anti")
+    once = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(others, same, "left_anti").union(once).select(docs.columns)
