@@ -11,11 +11,12 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
 #: Words kept in memory, and the longest of them.
-CACHED_WORDS, WORD_LENGTH = 1_000_000, 40
+CACHED_WORDS, WORD_LENGTH = 600_000, 40
 #: Where a text with runs of white space may be parted.
 _LONE = re.compile(r"(?<=\S)(?= \S)")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -40,7 +41,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.marks = special_marks(self.tokenizer)
         self.keeps_space = self._encode([" b"]) != self._encode(["b"])
         self.size = self.tokenizer.get_vocab_size()
         self.code = "H" if self.size <= 1 << 16 else "I"
@@ -49,6 +50,9 @@ class WordEncoder:
         #: The vocabulary's merges alone, without the steps that part and normalise a text.
         self.merges = Tokenizer(self.tokenizer.model)
         self.letters = _byte_letters()
+        #: A word that no plain word holds, and its id; it parts the words of a batch.
+        self.gap = chr(self.letters[0])
+        self.gap_id, = self.merges.encode(self.gap, add_special_tokens=False).ids
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -63,19 +67,29 @@ class WordEncoder:
             return _LONE.split(text)
         return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if "\0" not in text else [text]
 
-    def _merge(self, words: list[str]) -> list[list[int]]:
-        """Ids of plain words."""
+    def _merge(self, words: list[str]) -> list[bytes]:
+        """Ids of plain words, all merged in one call."""
         if not self.keeps_space:
             words = [word.lower() for word in words]
         blank = chr(self.letters[32])
-        written = [word.replace(" ", blank) if word.isascii()  # letters stand for themselves
-                   else word.encode().decode("latin-1").translate(self.letters) for word in words]
-        return [x.ids for x in self.merges.encode_batch_fast(written, add_special_tokens=False)]
+        parted = [self.gap] * (2 * len(words))
+        parted[::2] = [word.replace(" ", blank) if word.isascii()  # letters stand for themselves
+                       else word.encode().decode("latin-1").translate(self.letters) for word in words]
+        merged, = self.merges.encode_batch_fast([parted], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(merged.ids, self.type)
+        ends, width, raw = np.flatnonzero(ids == self.gap_id), self.type.itemsize, ids.tobytes()
+        starts = np.r_[0, ends[:-1] + 1]
+        return [raw[a:b] for a, b in zip((starts * width).tolist(), (ends * width).tolist(), strict=True)]
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [array(self.code, ids).tobytes() for ids in self._encode(words)]
 
     def _learn(self, words: set[str]) -> None:
         known, ended, plain, other = self.known, [], set(), set()
         for word in words:
-            if match := _PLAIN.fullmatch(word):
+            if word.isascii() and word.isalpha():
+                plain.add(word)
+            elif match := _PLAIN.fullmatch(word):
                 core, end = match.groups()
                 if end:
                     ended.append((word, core, end))
@@ -83,34 +97,36 @@ class WordEncoder:
                 plain.add(core)
             else:
                 other.add(word)
-        for some, encode in ((plain, self._merge), (other, self._encode)):
+        for some, encode in ((plain, self._merge), (other, self._whole)):
             some = list(some.difference(known))
             for start in range(0, len(some), 10_000):
                 part = some[start:start + 10_000]
-                known.update(zip(part, (array(self.code, ids).tobytes() for ids in encode(part)),
-                                 strict=True))
+                known.update(zip(part, encode(part), strict=True))
         known.update([(word, known[core] + known[end]) for word, core, end in ended])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the library gives them for the text as a whole."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        out = []
-        parted = [self._words(text) for text in texts]
-        found = [list(map(self.known.get, words)) for words in parted]
-        new = {word for words, ids in zip(parted, found, strict=True) if None in ids
-               for word, own in zip(words, ids, strict=True) if own is None}
+        # A special mark has an id of its own wherever it stands, so the library takes such texts whole.
+        marked = [any(mark in text for mark in self.marks) for text in texts]
+        parted = [[] if whole else self._words(text) for text, whole in zip(texts, marked, strict=True)]
+        new = set(chain.from_iterable(parted)).difference(self.known)
         self._learn(new)
-        for words, ids in zip(parted, found, strict=True):
-            if None in ids:
-                ids = map(self.known.__getitem__, words)
-            out.append(np.frombuffer(b"".join(ids), self.type))
+        out = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.type) for words in parted]
+        for at in np.flatnonzero(marked):
+            out[at] = np.array(self._encode([texts[at]])[0], self.type)
         for word in new:
             if len(word) > WORD_LENGTH:
                 del self.known[word]
         return out
 
 
+def special_marks(tokenizer) -> list[str]:
+    """Texts that the tokenizer reads as one special id."""
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
     """One encoder per process and vocabulary."""
@@ -129,7 +145,11 @@ class RankEncoder:
         import json
 
         import tiktoken
+        from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.marks = special_marks(self.tokenizer)
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         special = {token["content"] for token in described["added_tokens"]}
@@ -140,7 +160,9 @@ class RankEncoder:
                                           special_tokens={})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [self.encoding.encode_to_numpy(text, disallowed_special=()) for text in texts]
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+                if any(mark in text for mark in self.marks)  # the library's reading of special marks
+                else self.encoding.encode_to_numpy(text, disallowed_special=()) for text in texts]
 
 
 @lru_cache(maxsize=2)

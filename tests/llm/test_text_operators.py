@@ -72,6 +72,10 @@ def test_line_rules_keep_prose_and_reject_junk(junk):
     assert not line_rules.measure(junk.encode(), rules)[0]["kept"]
     report, text = line_rules.measure(f"{prose(3)}\nWe use cookies. Accept?".encode(), rules)
     assert report["kept"] and report["boilerplate_lines"] == 1 and text.decode() == prose(3)
+    # One phrase in a long line is a mention, several are a notice.
+    notice = "We use cookies. " + prose(4, 40) + " See our privacy policy. " + prose(5, 40)
+    for line, failed in ((f"We use cookies. {prose(4, 90)}", 0), (notice, 1)):
+        assert line_rules.measure(f"{prose(3)}\n{line}".encode(), rules)[0]["boilerplate_lines"] == failed
 
 
 def test_language_of_held_out_texts(spark):
@@ -82,6 +86,8 @@ def test_language_of_held_out_texts(spark):
     model = language.fit(docs.where("doc_id % 4 != 2"))
     found = {r.doc_id: r for r in language.identify(docs, model).collect()}
     assert all(found[n].lang_pred == x for n, _, x in rows if n % 4 == 2)
+    flag = "\U0001F3F4\U000E0067\U000E0062\U000E007F"  # an emoji with tag characters, which are no letters
+    assert language.grams(flag, 1024) is None and language.grams("\U00020001", 1024)
     assert found[999].lang_pred == "und" and all(0 <= r.score <= 1 for r in found.values())
 
 
@@ -253,6 +259,12 @@ def test_page_labeller_reads_unseen_layouts(spark):
                                   "page_id long, url string, html string")
     found = page_text.extract(pages, model).collect()
     assert found[0].text == f"A & B {texts[0]} x y." and [r.n_chars for r in found[1:]] == [0, 0, 0]
+    # A page of many blocks, one of them as long as an article, with a long discussion below.
+    article = [*texts, *texts, " ".join(texts), *texts[:30]]
+    comments = "".join(f"<div class=comment><div><div><p>{text}</p></div></div></div>" for text in texts)
+    html = (f"<ul class=menu><li><a href=/>Home</a></ul><article>{''.join(f'<p>{x}</p>' for x in article)}</article>"
+            f"<section class=comments>{comments}</section>")
+    assert page_text.main_text([html], model) == [" ".join(article)]
 
 
 def test_word_scores_match_counts(spark, odd_docs):
@@ -271,3 +283,14 @@ def test_attention_scores_do_not_depend_on_other_texts():
     together = model.score(np.concatenate(texts), np.array([len(t) for t in texts]))
     alone = np.concatenate([model.score(t, np.array([len(t)])) for t in texts])
     assert np.allclose(together, alone, atol=1e-4)
+
+
+@pytest.mark.parametrize("encoder, path", [(WordEncoder, WORD_FILE), (WordEncoder, BYTE_FILE), (RankEncoder, BYTE_FILE)])
+def test_ids_are_those_of_the_library(encoder, path):
+    """Made-up texts with special marks, odd spaces and marks inside words, against the library as it comes."""
+    from tokenizers import Tokenizer
+    texts = ["a <|endoftext|> b", "x<|startoftext|> Y.", "", "  ", "a  b\n\nc", "É. ünd, z'st 1.5 ...", "\x1c a\x1d b", "Ā \0 x",
+             *(prose(n) for n in range(20))]
+    library = Tokenizer.from_file(path)
+    for _ in range(2):  # the second time from memory
+        assert [list(x) for x in encoder(path).encode(texts)] == [library.encode(x, add_special_tokens=False).ids for x in texts]
