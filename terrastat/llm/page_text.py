@@ -42,6 +42,16 @@ PATH_BINS, WORD_BINS = 1024, 1024
 PATH_SIZE, WORD_SIZE, MEASURES, HIDDEN = 16, 6, 6, 20
 
 
+def _path_scale(n: np.ndarray) -> np.ndarray:
+    """A telling name keeps most of its weight on a long path."""
+    return np.sqrt(n)
+
+
+def _word_scale(n: np.ndarray) -> np.ndarray:
+    """The mean of all words, so that long blocks read like short ones."""
+    return np.maximum(n, 4) / 3
+
+
 @dataclass
 class Block:
     text: str
@@ -71,7 +81,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            path = [x for _, bins in stack[-8:] for x in bins] or [0]
+            path = [x for _, bins in stack for x in bins] or [0]
             found.append(Block(text, path, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
@@ -117,7 +127,7 @@ class Features:
 def features(pages: list[list[Block]]) -> Features:
     every = [block for page in pages for block in page]
     paths = [block.path for block in every]
-    words = [[_bin(w, WORD_BINS) for w in block.text[:400].lower().split()] or [0] for block in every]
+    words = [[_bin(w, WORD_BINS) for w in block.text.lower().split()] or [0] for block in every]
     lengths = np.array([len(page) for page in pages])
     sizes = np.array([len(block.text) for block in every], np.float32)
     place = np.concatenate([np.arange(n) / max(1, n - 1) for n in lengths]) if every else sizes
@@ -147,10 +157,10 @@ class Labeller:
 
     def inputs(self, f: Features) -> np.ndarray:
         columns = []
-        for (bins, owner), table in ((f.path, self.w["path"]), (f.words, self.w["words"])):
+        for (bins, owner), table, scale in ((f.path, self.w["path"], _path_scale), (f.words, self.w["words"], _word_scale)):
             n = np.bincount(owner, minlength=len(f.measures))[:, None]
             starts = np.searchsorted(owner, np.arange(len(f.measures)))
-            columns.append(np.add.reduceat(table[bins], starts, axis=0) / np.sqrt(n))
+            columns.append(np.add.reduceat(table[bins], starts, axis=0) / scale(n))
         return np.concatenate([*columns, f.measures], 1).astype(np.float32)
 
     def forward(self, f: Features, keep: list | None = None) -> np.ndarray:
@@ -216,8 +226,8 @@ class Labeller:
             grads[f"{way}_bias"] = to_given.sum(0)
             to_x += to_given @ weights[:x.shape[1]].T
         at = 0
-        for name, (bins, owner), size in (("path", f.path, PATH_SIZE), ("words", f.words, WORD_SIZE)):
-            n = np.sqrt(np.bincount(owner, minlength=len(x)))[:, None]
+        for name, (bins, owner), size, scale in (("path", f.path, PATH_SIZE, _path_scale), ("words", f.words, WORD_SIZE, _word_scale)):
+            n = scale(np.bincount(owner, minlength=len(x)))[:, None]
             grads[name] = np.zeros_like(self.w[name])
             np.add.at(grads[name], bins, (to_x[:, at:at + size] / n)[owner])
             at += size
@@ -246,7 +256,9 @@ LEAVES = ("<p>%</p>", "<p>%", "<h2>%</h2>", "<h3>%</h3>", "<div>%</div>", "<li>%
 
 
 def training_page(texts: list[str], draw: np.random.Generator) -> tuple[list[Block], list[bool]]:
-    """A page of random layout and the role of each of its blocks."""
+    """A page of random layout and the role of each of its blocks; some pages and blocks are many times as long
+    as most."""
+    longer = 1 if draw.random() < 0.93 else int(draw.integers(4, 25))
     pick = lambda options: options[int(draw.integers(len(options)))]
     found: list[tuple[str, bool]] = []
 
@@ -254,6 +266,8 @@ def training_page(texts: list[str], draw: np.random.Generator) -> tuple[list[Blo
         out = []
         for _ in range(n):
             text = pick(texts)
+            if draw.random() < 0.05:
+                text = " ".join([text, *(pick(texts) for _ in range(int(draw.integers(2, 40))))])
             if not main and draw.random() < 0.7:
                 text = " ".join(text.split()[:int(draw.integers(1, 12))])
             leaf = pick(LEAVES[:6] if draw.random() < 0.7 else LEAVES)
@@ -270,7 +284,7 @@ def training_page(texts: list[str], draw: np.random.Generator) -> tuple[list[Blo
     wrapper = pick(MAIN[:1] if draw.random() < 0.3 else MAIN)
     first, last = wrapper.split("%")
     title = f"<h1>{html.escape(' '.join(pick(texts).split()[:9]))}</h1>" if draw.random() < 0.8 else ""
-    found.append((first + title + leaves(int(draw.integers(0 if title else 1, 15)), True), True))
+    found.append((first + title + leaves(longer * int(draw.integers(0 if title else 1, 15)), True), True))
     if draw.random() < 0.3:  # an advert or a share bar inside the article
         around()
         found.append((leaves(int(draw.integers(1, 6)), True), True))
@@ -296,8 +310,9 @@ def train(texts: list[str], pages: int = 700, rounds: int = 5, seed: int = 0) ->
     square = {name: np.zeros_like(x) for name, x in model.w.items()}
     step = 0
     for turn in range(rounds):
-        order = draw.permutation(len(made))
-        for start in range(0, len(order), 25):
+        # Pages of similar length learn together, as a batch takes as many steps as its longest page.
+        order = sorted(draw.permutation(len(made)), key=lambda x: len(made[x][0]) // 40)
+        for start in draw.permutation(range(0, len(order), 25)):
             some = [made[x] for x in order[start:start + 25]]
             labels = np.array([label for _, own in some for label in own], np.float32)
             step += 1
@@ -312,8 +327,11 @@ def train(texts: list[str], pages: int = 700, rounds: int = 5, seed: int = 0) ->
 
 def fit(pages: DataFrame, sample: int = 200) -> Labeller:
     """Train on layouts filled with block texts of ``sample`` pages, chosen by a hash of their id."""
-    rows = pages.where("html is not null").orderBy(spread("page_id"), "page_id").select("html").limit(sample)
-    texts = [block.text[:2000] for row in rows.collect() for block in blocks(row.html[:200_000])]
+    chosen = (pages.where("html is not null").select("page_id").distinct()
+              .orderBy(spread("page_id"), "page_id").limit(sample))
+    rows = (pages.where("html is not null").join(F.broadcast(chosen), "page_id", "left_semi")  # ``sample`` ids at most
+            .select("page_id", "html").orderBy("page_id", "html").limit(sample))
+    texts = [block.text for row in rows.collect() for block in blocks(row.html)]
     return train(texts or ["No text."])
 
 
