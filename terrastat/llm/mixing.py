@@ -1,8 +1,8 @@
 """Mixing sources to target weights by entropy balancing.
 
 Each source has a target number of words. Document rates are as close to 1 as the targets allow:
-they minimise the Kullback-Leibler divergence from keeping every document once, under one word
-constraint per source. The solution tilts exponentially, ``rate = exp(tilt * leverage)``, up to a
+they minimise the Kullback-Leibler divergence from keeping every document once, in which a document weighs
+its size plus the mean size, under one word constraint per source. The solution tilts exponentially, ``rate = exp(tilt * leverage)``, up to a
 cap, where a document's leverage is ``size / (size + mean size)``. Newton's method solves the
 convex dual for the tilts, with sums that Spark takes over (source, size) counts. Rates then become
 whole copies: within blocks of a source, from large to small documents, each rounding pays back what
@@ -22,8 +22,8 @@ from terrastat.llm.texts import as_bytes, slices, spread
 #: Weights that sources take in turn, ordered by name.
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_COPIES = 3
-#: Documents rounded together.
-BLOCK = 50_000
+#: Documents rounded together, and parts that a source's documents are dealt to when they get its rates.
+BLOCK, PARTS = 5_000, 64
 STEPS = 60
 
 
@@ -134,7 +134,10 @@ def mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     tilt = F.least(F.col("tilt") * F.col("size") / (F.col("size") + F.col("mean_size")), F.lit(50.0))
     rate = F.when(F.col("target") >= max_copies * F.col("source_size"), float(max_copies)).otherwise(
         F.least(F.exp(tilt), F.lit(float(max_copies))))
-    rated = (sizes.join(sources.drop("source"), "key")
+    # A source may hold much of all documents, so its row is there once for each part of them.
+    parts = sources.drop("source").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    rated = (sizes.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(PARTS)).cast("int"))
+             .join(parts, ["key", "part"])
              .select("doc_id", "source", "size", "source_size", "target", "key", rate.alias("rate"),
                      F.floor(spread("doc_id", 7) * F.ceil(F.col("documents") / BLOCK)).alias("block")))
 
