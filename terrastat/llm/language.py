@@ -51,14 +51,13 @@ class LanguageModel:
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """For each code point its lower-case letter, or 0 for what isn't a letter; the last entry
-    stands for all code points beyond the table, which are ideographs."""
-    table = np.zeros(0x20001, np.uint32)
-    for code in range(0x20000):
+    """For each code point its lower-case letter, or 0 for what isn't a letter. The letters from U+20000
+    on are ideographs and count as one."""
+    table = np.zeros(0x110000, np.uint32)
+    for code in range(0x110000):
         char = chr(code)
         if char.isalpha():
-            table[code] = ord(char.lower()[0])
-    table[-1] = 0x20000
+            table[code] = min(ord(char.lower()[0]), 0x20000)
     return table
 
 

@@ -58,7 +58,7 @@ class LineRules:
     #: Words that must survive, as a share of all.
     min_kept_share: float = 0.5
     phrases: tuple[str, ...] = BOILERPLATE
-    #: Longer lines are prose that may mention such a phrase.
+    #: Words of a line for each such phrase; a longer line may mention one.
     phrase_words: int = 60
 
     @cached_property
@@ -87,10 +87,10 @@ def failed_rule(line: bytes, words: list[bytes], rules: LineRules) -> str | None
     if not SEPARATORS.isdisjoint(words):
         if sum(word in SEPARATORS for word in words) > rules.max_separators_per_word * n:
             return "navigation"
-    if n <= rules.phrase_words:
-        low = line.lower()
-        if any(phrase in low for phrase in rules.phrase_bytes):
-            return "boilerplate"
+    low = line.lower()
+    phrases = sum(low.count(phrase) for phrase in rules.phrase_bytes if phrase in low)
+    if phrases and phrases * rules.phrase_words >= n:
+        return "boilerplate"
     marks = _count(line, MARKS) + line.count(b"!!") + line.count(b"??")
     if marks > rules.max_marks_per_word * n:
         return "punctuation"
