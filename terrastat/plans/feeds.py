@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrastat.operators.dedup import asc, dedup_ordered
-from terrastat.plans import content, statistics
+from terrastat.plans import content, statistics, weather
 from terrastat.sources.files import commented_csv_rows, text_table_rows
 from terrastat.sources.records import feed_lines, feed_members, feed_objects
 from terrastat.sources.tables import read_table
@@ -52,6 +52,14 @@ def update_gas_usage(records: DataFrame, stored: DataFrame, as_of: str) -> DataF
     return statistics.gas_usage_update(rows, stored, as_of)
 
 
+def gas_savings(records: DataFrame, lines: DataFrame, stations: DataFrame) -> DataFrame:
+    """Austrian gas use per month against the use that its temperatures explain (see ``statistics.gas_savings``)."""
+    use = statistics.gas_usage_dated(feed_objects(records, "gas_usage_at", "date string, variable string, value string"))
+    latest = dedup_ordered(use, ["period"], asc("record_no"), keep="last", columns=["period", "value"])
+    return statistics.gas_savings(latest.select(F.col("period").alias("date"), F.col("value").alias("twh")),
+                                  weather.weather_daily_at(lines, stations))
+
+
 def co2_series(records: DataFrame) -> DataFrame:
     """One CO2 value a year: ice core means before 1979, measured means from then on."""
     ice = text_table_rows(feed_lines(records, "co2_ice"), ICE_FIELDS, ICE_CORES)
@@ -117,6 +125,11 @@ def run_gas_usage(spark: SparkSession, folder: str) -> DataFrame:
     return table.withColumn("update", F.max("period").over(Window.partitionBy("category")))
 
 
+def run_gas_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly Austrian gas use, expected use and savings."""
+    return gas_savings(*(read_table(spark, folder, name) for name in ("raw_records", "weather_days", "stations")))
+
+
 def run_co2_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """The spliced annual CO2 series."""
     return co2_series(read_table(spark, folder, "raw_records"))

@@ -150,6 +150,28 @@ def gas_usage_update(rows: DataFrame, stored: DataFrame, as_of: str) -> DataFram
     return upsert_rounded(stored, rows, GAS_USAGE_KEY, "value", 3, as_of)
 
 
+def gas_savings(use: DataFrame, days: DataFrame, base_year: int = 2023, indoors: float = 20.0,
+                heating_limit: float = 12.0) -> DataFrame:
+    """Monthly gas use beside the use that the weather explains, to tell savings from mild weather.
+
+    ``use`` has one row per ``date`` with ``twh``, ``days`` one per station and ``date`` with ``tl_mittel``.
+    A day's heating degrees are what the stations' mean lacks to ``indoors``, or 0 if it is above
+    ``heating_limit``. The straight line of use over heating degrees in ``base_year`` gives the expected use;
+    if that year lacks two different heating degrees, expected and saved use are null.
+    """
+    mean = (F.sum(exact("tl_mittel")) / F.count("tl_mittel")).cast("double")
+    means = days.where("tl_mittel is not null").groupBy("date").agg(mean.alias("mean"))
+    cold = F.when(F.col("mean") <= heating_limit, F.lit(indoors) - F.col("mean")).otherwise(0.0)
+    both = use.join(means, "date").select("date", "twh", cold.alias("degrees"))
+    varied = F.min("degrees") < F.max("degrees")
+    line = both.where(F.year("date") == base_year).agg(F.when(varied, F.struct(
+        F.regr_slope("twh", "degrees").alias("slope"), F.regr_intercept("twh", "degrees").alias("start")))).scalar()
+    expected = line["start"] + line["slope"] * F.col("degrees")
+    return (both.withColumn("expected", expected).groupBy(F.trunc("date", "month").alias("month"))
+            .agg(F.count("*").alias("days"), F.sum("twh").alias("used_twh"), F.sum("expected").alias("expected_twh"))
+            .withColumn("saved_twh", F.col("expected_twh") - F.col("used_twh")))
+
+
 # --- CO2 concentration -------------------------------------------------------------
 
 CUTOVER_YEAR = 1979

@@ -16,7 +16,8 @@ from terrastat.functions.geo import utm_to_wgs84
 from terrastat.functions.numbers import exact, parse_decimal, round_half_even, strip_text
 from terrastat.operators.conform import conform_schema
 from terrastat.operators.ownership import tag_owner
-from terrastat.session import work_dir
+from terrastat.operators.proximity import group_nearby
+from terrastat.session import scratch_path, work_dir
 from terrastat.sinks.versioned import replace_table
 from terrastat.sources.files import latest_snapshot_path
 from terrastat.sources.tables import read_table
@@ -149,6 +150,29 @@ def wind_project_durations(turbines: DataFrame) -> DataFrame:
         median_days(permitted, running).alias("median_build_days"))
 
 
+def turbine_farms(turbines: DataFrame, distance: float = 1000.0) -> DataFrame:
+    """``einheit_mastr_nummer``, ``farm``, ``site`` and ``net_power_kw`` of every turbine with usable coordinates.
+
+    A farm holds turbines at most ``distance`` metres apart, or linked by a chain of such turbines, whatever their
+    names or status. ``farm`` is its smallest turbine number, ``site`` the grid cell that tells farms apart even
+    if a number was given twice. Power that is missing, unreadable or negative counts as 0.
+    """
+    power = parse_decimal("nettonennleistung")
+    placed = turbines.select(
+        "einheit_mastr_nummer", parse_decimal("x_25832").alias("x"), parse_decimal("y_25832").alias("y"),
+        F.when(power > 0, power).otherwise(0.0).alias("net_power_kw")).where(F.col("y") <= MAX_NORTHING)
+    grouped = group_nearby(placed, distance).withColumnRenamed("group", "site")
+    farms = grouped.groupBy("site").agg(F.min("einheit_mastr_nummer").alias("farm"))
+    return grouped.join(farms, "site").select("einheit_mastr_nummer", "farm", "site", "net_power_kw")
+
+
+def wind_farms(turbines: DataFrame, path: str) -> DataFrame:
+    """Write the farm of each turbine to ``path``, a new folder, and return size and power of every farm."""
+    turbine_farms(turbines).write.parquet(path)
+    return turbines.sparkSession.read.parquet(path).groupBy("site", "farm").agg(
+        F.count("*").alias("turbines"), F.sum(exact("net_power_kw")).cast("double").alias("net_power_kw")).drop("site")
+
+
 # Columns of a registry export; files without one of the optional columns leave it null.
 EXPORT_COLUMNS = [
     "einheit_mastr_nummer", "x_25832", "y_25832", "nettonennleistung", "name_windpark", "einheit_betriebsstatus",
@@ -200,3 +224,8 @@ def run_wind_capacity_by_state(spark, folder: str) -> DataFrame:
 def run_wind_project_durations(spark, folder: str) -> DataFrame:
     """How long wind projects took, per federal state and year."""
     return wind_project_durations(read_table(spark, folder, "wind_turbines"))
+
+
+def run_wind_farms(spark, folder: str) -> DataFrame:
+    """Turbines grouped into wind farms; the farm of each turbine lands under the session's work folder."""
+    return wind_farms(read_table(spark, folder, "wind_turbines"), scratch_path(spark, "turbine-farms"))

@@ -45,6 +45,7 @@ JOBS = {
     "line_disruption_minutes": "terrastat.plans.transit:run_line_disruption_minutes",
     "gas_imports": "terrastat.plans.feeds:run_gas_imports",
     "gas_usage": "terrastat.plans.feeds:run_gas_usage",
+    "gas_savings": "terrastat.plans.feeds:run_gas_savings",
     "co2_concentration": "terrastat.plans.feeds:run_co2_concentration",
     "emissions_inventory": "terrastat.plans.feeds:run_emissions_inventory",
     "transport_renewables": "terrastat.plans.feeds:run_transport_renewables",

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from terrastat.plans import content, feeds, share
+from terrastat.plans import content, feeds, share, statistics
 from tests.compare import assert_same
 
 
@@ -39,6 +39,19 @@ def test_gas_usage_stamps_only_changed_rows(spark):
                      ("de", "2023-01-07"): (5.0, "2024-02-01")}
 
 
+def test_gas_savings_need_two_temperatures(spark):
+    days = spark.sql("""SELECT * FROM VALUES (DATE'2023-01-01', 2D), (DATE'2023-01-01', 4D), (DATE'2023-01-02', 13D),
+                        (DATE'2023-01-03', NULL), (DATE'2024-01-01', 7D) AS t(date, tl_mittel)""")
+    use = spark.sql("""SELECT * FROM VALUES (DATE'2023-01-01', 3.7D), (DATE'2023-01-02', 2D), (DATE'2023-01-03', 9D),
+                       (DATE'2024-01-01', 3D), (DATE'2024-01-02', 3D) AS t(date, twh)""")
+    found = {str(r.month): [r.days, *(None if x is None else round(x, 9) for x in (r.used_twh, r.expected_twh, r.saved_twh))]
+             for r in statistics.gas_savings(use, days).collect()}
+    assert found == {"2023-01-01": [2, 5.7, 5.7, 0.0], "2024-01-01": [1, 3.0, 3.3, 0.3]}
+    alike = statistics.gas_savings(use.where("date <> '2023-01-02'"), days).collect()
+    assert [(r.expected_twh, r.saved_twh) for r in alike] == [(None, None)] * 2
+    assert statistics.gas_savings(use.where("twh > 99"), days).collect() == []
+
+
 def test_emissions_replace_all_rows_of_a_key(spark, folder):
     raw = spark.read.parquet(f"{folder}/raw_records.parquet").where("feed = 'emissions'")
     regions = spark.read.parquet(f"{folder}/regions.parquet")
