@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrastat.plans.energy import rolling_means_daily, wind_production
-from terrastat.plans.weather import MEASURES, reconciled_days, stations_of
+from terrastat.plans.weather import MEASURES, read_station_archives, reconciled_days, stations_of
 from terrastat.sinks.stored import StoredTable
 
 SCHEMAS = {
@@ -52,9 +52,20 @@ def sync_series(spark: SparkSession, folder: str, run: int, lines: DataFrame, st
         "wind_production": lambda: wind_production(readings),
         "rolling_means": lambda: rolling_means_daily(readings),
     }
-    report = []
-    for name, compute in series.items():
-        table = series_table(spark, folder, name)
-        changes = table.merge(compute(), run, MATCHED[name])
-        report.append((run, name, changes.inserted, changes.updated, changes.unchanged, table.read().count()))
-    return spark.createDataFrame(report, "run int, table string, inserted long, updated long, unchanged long, stored long")
+    return _report(spark, [_merge(spark, folder, run, name, compute()) for name, compute in series.items()])
+
+
+def import_station_archives(spark: SparkSession, folder: str, run: int, archives: str, stations: DataFrame) -> DataFrame:
+    """Bring only the weather table under ``folder`` up to date, from zipped station files; reports as ``sync_series``."""
+    days = station_days(read_station_archives(spark, archives), stations)
+    return _report(spark, [_merge(spark, folder, run, "weather", days)])
+
+
+def _merge(spark: SparkSession, folder: str, run: int, name: str, rows: DataFrame) -> tuple:
+    table = series_table(spark, folder, name)
+    changes = table.merge(rows, run, MATCHED[name])
+    return run, name, changes.inserted, changes.updated, changes.unchanged, table.read().count()
+
+
+def _report(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, "run int, table string, inserted long, updated long, unchanged long, stored long")

@@ -9,12 +9,14 @@ file. Per station and day the latest delivery wins, then the lowest line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terrastat.functions.codes import zero_pad
 from terrastat.functions.dates import parse_compact_date
-from terrastat.functions.numbers import null_sentinels
+from terrastat.functions.numbers import null_sentinels, parse_decimal
 from terrastat.operators.dedup import asc, dedup_ordered, desc
+from terrastat.sources.files import scan_zipped_csv
 from terrastat.sources.tables import read_table
 
 # Station file measures and the columns they become.
@@ -28,6 +30,19 @@ def delivery_number(file_name) -> Column:
     return F.coalesce(F.regexp_extract(c, r"_([0-9]+)\.txt$", 1).try_cast("int"), F.lit(0))
 
 
+def read_station_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of zipped station files: ``station_id, mess_datum``, the measures, ``file_name`` and ``line_no``.
+
+    An archive is named like its station file, so the number at its end tells the delivery. Station numbers get
+    their leading zeros back; measures that are no number are null.
+    """
+    lines = scan_zipped_csv(spark, path, "produkt_klima_tag", ["STATIONS_ID", "MESS_DATUM", *(m.upper() for m in MEASURES)])
+    return lines.select(
+        zero_pad("STATIONS_ID", 5).alias("station_id"), F.col("MESS_DATUM").alias("mess_datum"),
+        *[parse_decimal(m.upper()).alias(m) for m in MEASURES],
+        F.regexp_replace(F.element_at(F.split("file", "/"), -1), r"\.zip$", ".txt").alias("file_name"), "line_no")
+
+
 def parsed_days(lines: DataFrame) -> DataFrame:
     """Station file lines with a valid date, measures renamed and -999 / NaN as null.
 
