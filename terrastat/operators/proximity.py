@@ -46,5 +46,5 @@ def group_nearby(points: DataFrame, distance: float, x: str = "x", y: str = "y")
     sideways = [(i, j) for i in range(1, reach + 1) for j in range(-reach, reach + 1)]
     links = linked("x", sideways).union(linked("y", [(0, j) for j in range(1, reach + 1)]))
     groups = connected_components(links).select(F.col("node").alias("_cell"), F.col("component").alias("_group"))
-    return placed.join(groups, "_cell", "left").select(
+    return placed.join(groups.hint("merge"), "_cell", "left").select(
         *points.columns, F.coalesce("_group", "_cell").alias("group"))

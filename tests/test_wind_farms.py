@@ -68,3 +68,13 @@ def test_components_of_long_chains(spark):
     cut = order.index(7)
     expected = {n: min(part) for part in (order[:cut], order[cut + 1:], [900, 901]) if len(part) > 1 for n in part}
     assert found == expected
+
+
+def test_size_estimates_stay_small(spark):
+    order = list(range(100))
+    random.Random(2).shuffle(order)
+    cells = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long") \
+        .selectExpr("struct(double(a) as a) as u", "struct(double(b) as a) as v")
+    found = connected_components(cells)
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 100
+    assert found.where("component.a = 0").count() == 100
