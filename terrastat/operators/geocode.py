@@ -60,14 +60,13 @@ def geocode_crossings(places: DataFrame, edges: DataFrame, nodes: DataFrame,
     needs exactly two names around ``#``; a street matches a name it
     contains, ignoring case.
     """
-    parts = F.transform(F.split(F.col(address), "#"), lambda s: strip_text(s))
+    parts = F.transform(F.split(F.col(address), "#"), lambda s: F.lower(strip_text(s)))
     crossings = (places.where(F.col(address).contains("#")).select(address).distinct()
                  .select(address, parts.alias("_parts"))
-                 .where(F.size("_parts") == 2))
-    wanted = crossings.select(address, F.posexplode("_parts").alias("_side", "_street"))
-    tokens = wanted.select(F.lower("_street").alias("_tok")).distinct() \
-        .where(F.length("_tok") > 0)
-    tokens = tokens.withColumn("_len", F.least(F.length("_tok"), F.lit(NGRAM))) \
+                 .where((F.size("_parts") == 2) & ~F.array_contains("_parts", ""))
+                 .select(address, F.col("_parts")[0].alias("_tok"), F.col("_parts")[1].alias("_with")))
+    tokens = crossings.select("_tok").distinct() \
+        .withColumn("_len", F.least(F.length("_tok"), F.lit(NGRAM))) \
         .withColumn("_gram", F.substring("_tok", 1, NGRAM))
     streets = edges.select(F.lower(F.coalesce("name", F.lit(""))).alias("_name"),
                            "node_from", "node_to")
@@ -81,16 +80,13 @@ def geocode_crossings(places: DataFrame, edges: DataFrame, nodes: DataFrame,
                .select("_tok", "_name"))
     ends = streets.select("_name", F.explode(F.array("node_from", "node_to")).alias("_node")) \
         .where(F.col("_node").isNotNull()).distinct()
-    token_nodes = matches.join(ends, "_name").select("_tok", "_node").distinct()
-    per_side = wanted.select(address, "_side", F.lower("_street").alias("_tok")) \
-        .join(token_nodes, "_tok")
-    shared = (per_side.where(F.col("_side") == 0).select(address, "_node")
-              .join(per_side.where(F.col("_side") == 1).select(address, "_node"),
-                    [address, "_node"]))
-    located = shared.join(nodes.select(F.col("node_id").alias("_node"), "node_row", "lat", "lon"),
-                          "_node")
-    first = located.groupBy(address).agg(
-        F.min_by(F.struct("lat", "lon"), "node_row").alias("_p"))
+    spots = ends.join(nodes.select(F.col("node_id").alias("_node"), "node_row", "lat", "lon"), "_node")
+    # The first node that two names share, once for all places: a place then meets names, not all their nodes.
+    met = (spots.join(ends.select("_node", F.col("_name").alias("_other")), "_node").groupBy("_name", "_other")
+           .agg(F.min_by(F.struct("node_row", "lat", "lon"), "node_row").alias("_p")))
+    located = (crossings.join(matches, "_tok").join(met, "_name")
+               .where(F.col("_other").contains(F.col("_with"))))
+    first = located.groupBy(address).agg(F.min_by("_p", "_p.node_row").alias("_p"))
     return first.select(address, "_p.lat", "_p.lon")
 
 

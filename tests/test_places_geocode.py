@@ -141,3 +141,13 @@ def test_second_geocoding_run_looks_nothing_up(spark, folder):
     again, same = transit.address_positions(infos, addresses.where("origin = 'cache'"), cache)  # no gazetteer left
     assert sorted(map(str, again.collect())) == sorted(map(str, first.collect()))
     assert same.count() == cache.count() and first.where("lat is null").count() > 0
+
+
+def test_places_do_not_meet_every_node_of_their_streets(spark):
+    places = spark.createDataFrame([("Ring # Gasse",)], "address string")
+    edges = spark.createDataFrame([("Ring", 1, 2), ("Gasse", 2, 3)], "name string, node_from long, node_to long")
+    nodes = spark.createDataFrame([(n, n, 48.0 + n, 16.0) for n in (1, 2, 3)], "node_id long, node_row long, lat double, lon double")
+    found = geocode_crossings(places, edges, nodes)
+    assert [tuple(r) for r in found.collect()] == [("Ring # Gasse", 50.0, 16.0)]
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and not any("address#" in line and "_node#" in line for line in joins)
