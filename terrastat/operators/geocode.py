@@ -65,7 +65,7 @@ def geocode_crossings(places: DataFrame, edges: DataFrame, nodes: DataFrame,
                  .select(address, parts.alias("_parts"))
                  .where((F.size("_parts") == 2) & ~F.array_contains("_parts", ""))
                  .select(address, F.col("_parts")[0].alias("_tok"), F.col("_parts")[1].alias("_with")))
-    tokens = crossings.select("_tok").distinct() \
+    tokens = crossings.select(F.explode(F.array("_tok", "_with")).alias("_tok")).distinct() \
         .withColumn("_len", F.least(F.length("_tok"), F.lit(NGRAM))) \
         .withColumn("_gram", F.substring("_tok", 1, NGRAM))
     streets = edges.select(F.lower(F.coalesce("name", F.lit(""))).alias("_name"),
@@ -78,16 +78,19 @@ def geocode_crossings(places: DataFrame, edges: DataFrame, nodes: DataFrame,
     matches = (tokens.join(index, ["_len", "_gram"])
                .where(F.col("_name").contains(F.col("_tok")))
                .select("_tok", "_name"))
-    ends = streets.select("_name", F.explode(F.array("node_from", "node_to")).alias("_node")) \
-        .where(F.col("_node").isNotNull()).distinct()
-    spots = ends.join(nodes.select(F.col("node_id").alias("_node"), "node_row", "lat", "lon"), "_node")
-    # The first node that two names share, once for all places: a place then meets names, not all their nodes.
-    met = (spots.join(ends.select("_node", F.col("_name").alias("_other")), "_node").groupBy("_name", "_other")
-           .agg(F.min_by(F.struct("node_row", "lat", "lon"), "node_row").alias("_p")))
-    located = (crossings.join(matches, "_tok").join(met, "_name")
-               .where(F.col("_other").contains(F.col("_with"))))
-    first = located.groupBy(address).agg(F.min_by("_p", "_p.node_row").alias("_p"))
-    return first.select(address, "_p.lat", "_p.lon")
+    # The first node that two names share, once for all places. A pair is kept once, in the order of its names.
+    crowded = streets.select("_name", F.explode(F.array("node_from", "node_to")).alias("_node")) \
+        .where(F.col("_node").isNotNull()).groupBy("_node").agg(F.collect_set("_name").alias("_names"))
+    met = (crowded.join(nodes.select(F.col("node_id").alias("_node"), "node_row"), "_node")
+           .select("node_row", "_names", F.explode("_names").alias("_name"))
+           .select("node_row", "_name", F.explode(F.filter("_names", lambda n: n >= F.col("_name"))).alias("_other"))
+           .groupBy("_name", "_other").agg(F.min("node_row").alias("node_row")))
+    others = matches.select(F.col("_tok").alias("_with"), F.col("_name").alias("_other"))
+    meant = crossings.join(matches, "_tok").join(others, "_with").select(
+        address, F.least("_name", "_other").alias("_name"), F.greatest("_name", "_other").alias("_other"))
+    first = meant.join(met, ["_name", "_other"]).groupBy(address).agg(F.min("node_row").alias("node_row"))
+    positions = nodes.groupBy("node_row").agg(F.min(F.struct("lat", "lon")).alias("_p"))
+    return first.join(positions, "node_row", "left").select(address, "_p.lat", "_p.lon")
 
 
 def geocode_cached(places: DataFrame, cache: DataFrame, gazetteer: DataFrame,

@@ -151,3 +151,15 @@ def test_places_do_not_meet_every_node_of_their_streets(spark):
     assert [tuple(r) for r in found.collect()] == [("Ring # Gasse", 50.0, 16.0)]
     joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
     assert joins and not any("address#" in line and "_node#" in line for line in joins)
+
+
+def test_two_meeting_streets_are_one_pair(spark):
+    """Which name a place says first doesn't matter, so a pair of streets is gathered once."""
+    places = spark.createDataFrame([("Ring # Gasse",), ("Gasse # Ring",), ("Gasse # Gasse",)], "address string")
+    edges = spark.createDataFrame([("Ring", 1, 2), ("Gasse", 2, 3)], "name string, node_from long, node_to long")
+    nodes = spark.createDataFrame([(n, n, 48.0 + n, 16.0) for n in (1, 2, 3)], "node_id long, node_row long, lat double, lon double")
+    found = geocode_crossings(places, edges, nodes)
+    assert {r.address: r.lat for r in found.collect()} == {p: 50.0 for p in ("Ring # Gasse", "Gasse # Ring", "Gasse # Gasse")}
+    pairs = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+             if "Aggregate [_name#" in line and "_other#" in line]
+    assert len(pairs) == 1 and "min(node_row#" in pairs[0] and "lat#" not in pairs[0]
