@@ -285,6 +285,38 @@ def test_attention_scores_do_not_depend_on_other_texts():
     assert np.allclose(together, alone, atol=1e-4)
 
 
+def test_attention_learns_from_every_document(spark):
+    """Of 4,000 made-up texts one pairs two words; all parts together give the model of the whole."""
+    texts = [f"{prose(n, 5)} mon." for n in range(3999)] + ["zorro quaxi " * 400]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    endings = language_model.ending_classes(WORD_FILE)
+    model = language_model.fit_attention(docs, endings)
+    ids, lengths = language_model.word_classes([text.encode() for text in texts], endings)
+    whole = attention.train(np.split(ids, np.cumsum(lengths)[:-1]), language_model.CLASSES)
+    for name in ("values", "groups", "match", "reach"):
+        assert np.allclose(getattr(model, name), getattr(whole, name), rtol=1e-4)
+    first, second = ids[-3:-1]
+    assert model.values[0, first, second] > 0.5
+
+
+def test_next_word_probabilities_sum_to_one():
+    model = attention.train([np.random.default_rng(n).integers(0, 50, 70) for n in range(12)], 60)
+    before = np.arange(40)
+    texts = [np.append(before, last) for last in range(60)]
+    found = model.score(np.concatenate(texts), np.full(60, 41)).reshape(60, 41)[:, -1]
+    assert math.isclose(np.exp(found).sum(), 1, rel_tol=1e-4)
+
+
+def test_word_classes_follow_the_words():
+    """Made-up texts with marks, odd blanks and other scripts: one class a word, whatever its case and last marks."""
+    endings = language_model.ending_classes(WORD_FILE)
+    texts = ["The the, THE... bathe", None, "", " \x1c *** \t\v\x85 -a- ä\n", "слово 言葉 x", "a" * 3000]
+    texts = [text and text.encode() for text in texts]
+    found, lengths = language_model.word_classes(texts, endings)
+    assert list(lengths) == [len(language_model.lowered_words(text)) for text in texts]
+    assert found[0] == found[1] == found[2] != found[3] and list(np.flatnonzero(found == 0)) == list(np.cumsum(lengths) - 1)
+
+
 @pytest.mark.parametrize("encoder, path", [(WordEncoder, WORD_FILE), (WordEncoder, BYTE_FILE), (RankEncoder, BYTE_FILE)])
 def test_ids_are_those_of_the_library(encoder, path):
     """Made-up texts with special marks, odd spaces and marks inside words, against the library as it comes."""
