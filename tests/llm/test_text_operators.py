@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from terrastat.llm import (attention, chat, language, language_model, line_rules, mixing, near_duplicates, packing,
                            page_text, rans, token_files, vector_search)
-from terrastat.llm.tokens import RankEncoder, WordEncoder
+from terrastat.llm.tokens import RankEncoder, WordEncoder, lowered_pieces
 from terrastat.session import scratch_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, length string"
@@ -112,6 +112,23 @@ def test_word_encoders_agree_with_whole_texts():
         assert [x.tolist() for x in encoder.encode(texts)] == whole._encode(texts)
 
 
+def test_words_are_merged_once_whatever_their_case_and_marks(monkeypatch):
+    encoder, merged = WordEncoder(WORD_FILE), []
+    merge = encoder._merge
+    monkeypatch.setattr(encoder, "_merge", lambda words: merged.extend(words) or merge(words))
+    texts = ["The theory, (the THEORY) 12 the...", "", " \n", "theory. Ärger ärger; don't the"]
+    assert [x.tolist() for x in encoder.encode(texts)] == encoder._encode(texts)
+    assert sorted(word for word in merged if word.isascii()) == ["the", "theory"]
+
+
+def test_pieces_of_odd_words():
+    """Made-up words: those with other letters, apostrophes or control characters stay whole and as they are."""
+    pieces, last = lowered_pieces(["Ab,c 1.25", "", "J\u030c. A×B!", "It's\tÉtÉ-X\x1cY été-X"])
+    assert pieces.to_pylist() == ["ab", ",", "c", "1", ".", "2", "5", "J\u030c.", "A×B!", "It's", "ÉtÉ-X\x1cY",
+                                  "été", "-", "x"]
+    assert last.tolist() == [7, 7, 9, 14]
+
+
 @pytest.mark.parametrize("n", [0, 1, 63, 1000, 70_001])
 def test_entropy_coder_round_trip(n):
     ids = (np.random.default_rng(n).zipf(1.3, n) % 49_000).astype(np.uint32)
